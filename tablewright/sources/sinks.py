@@ -21,8 +21,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def sink_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
              **options) -> None:
-    """CSV folder, one file per partition; ``mode`` 'overwrite' or 'error'."""
-    df.write.mode(mode).option("header", header).options(**options).csv(path)
+    """CSV folder, one file per partition; ``mode`` 'overwrite' or 'error'.
+    Leading and trailing whitespace inside values is written as is."""
+    opts = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    opts.update(options)
+    df.write.mode(mode).option("header", header).options(**opts).csv(path)
 
 
 def sink_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> None:
