@@ -121,26 +121,35 @@ def frequency_index_table(df: DataFrame, c: str) -> DataFrame:
     return counts.select(F.col(c).alias("_value"), (F.row_number().over(w) - 1).cast("int").alias("_code"))
 
 
-def frequency_index(df: DataFrame, cols: list[str], out_suffix: str = "Index",
-                    limit: int = MAX_CATEGORIES) -> tuple[DataFrame, dict[str, int]]:
-    """Add ``<col>Index`` codes by descending frequency; NULL and unseen
-    values get K, the number of categories.  Returns (frame, K per column)."""
-    ks = {}
-    out = df
+def fit_frequency_index(df: DataFrame, cols: list[str],
+                        limit: int = MAX_CATEGORIES) -> dict[str, tuple[list, int]]:
+    """Per column: values in code order (descending count, ties ascending)
+    and K, the number of categories."""
+    fitted = {}
     for c in cols:
-        table = frequency_index_table(df, c)
-        rows = table.limit(limit + 1).collect()
+        rows = frequency_index_table(df, c).orderBy("_code").limit(limit + 1).collect()
         if len(rows) > limit:
             raise ValueError(f"column {c} has more than {limit} categories")
-        k = len(rows)
-        ks[c] = k
-        mapping = F.create_map(*[x for r in rows for x in (F.lit(r["_value"]), F.lit(r["_code"]))]) \
-            if rows else None
-        code = F.element_at(mapping, F.col(c)) if mapping is not None else F.lit(None)
-        out = out.withColumn(f"{c}{out_suffix}",
-                             F.when(F.col(c).isNull(), F.lit(k))
-                              .otherwise(F.coalesce(code, F.lit(k))).cast("int"))
-    return out, ks
+        fitted[c] = ([r["_value"] for r in rows], len(rows))
+    return fitted
+
+
+def frequency_code_expr(c: str, values: list, k: int) -> Column:
+    """Code of the value; NULL and unseen values get K."""
+    if not values:
+        return F.lit(k).cast("int")
+    mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
+    return F.when(F.col(c).isNull(), F.lit(k)).otherwise(
+        F.coalesce(F.element_at(mapping, F.col(c)), F.lit(k))).cast("int")
+
+
+def frequency_index(df: DataFrame, cols: list[str], out_suffix: str = "Index",
+                    limit: int = MAX_CATEGORIES) -> tuple[DataFrame, dict[str, int]]:
+    """Fit and apply ``<col>Index`` codes by descending frequency.  Returns
+    (frame, K per column)."""
+    fitted = fit_frequency_index(df, cols, limit)
+    out = df.withColumns({f"{c}{out_suffix}": frequency_code_expr(c, *fitted[c]) for c in cols})
+    return out, {c: k for c, (_, k) in fitted.items()}
 
 
 def most_frequent_code(df: DataFrame, code_col: str, missing_code: int) -> int:

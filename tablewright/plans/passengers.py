@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablewright.operators import features as fe
+from tablewright.operators import models as ml
+from tablewright.operators.metrics import roc_auc_value
+from tablewright.operators.sampling import weighted_split_label
 from tablewright.operators.clean import select_by_type
 from tablewright.operators.profile import distinct_counts
 from tablewright.sources.tables import read_table
@@ -90,3 +94,44 @@ def titanic_mode_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 TITANIC_MODE_IMPUTE_SQL = "SELECT PassengerId, " + ", ".join(
     f"CASE WHEN {c}Index = (SELECT count(DISTINCT {c}) FROM passengers) THEN 0 ELSE {c}Index END::INTEGER "
     f"AS Imputed{c}Index" for c in _STRING_FEATURES) + f" FROM ({TITANIC_FREQUENCY_INDEX_SQL})"
+
+
+# ---- random forest ---------------------------------------------------------------
+
+def titanic_forest(spark: SparkSession, tables_dir: str, seed: int = 7576, folds: int = 3,
+                   depths: tuple = (2, 4, 6, 8, 10), parallelism: int = 5) -> DataFrame:
+    """80/20 split; string codes (mode-imputed), mean-imputed numbers and
+    their pairwise products, all fitted on training rows; forest depth tuned
+    by 3-fold ROC AUC, refitted and scored exactly on test rows."""
+    p = passengers(spark, tables_dir)
+    p = p.withColumn("split", weighted_split_label({"test": 0.2, "train": 0.8}, seed, [KEY]))
+    train = p.where(F.col("split") == "train")
+    strings, numbers = string_features(p), numeric_features(p)
+    coded = fe.fit_frequency_index(train, strings)
+    train_idx = train.withColumns({f"{c}Index": fe.frequency_code_expr(c, *coded[c]) for c in strings})
+    modes = {c: fe.most_frequent_code(train_idx, f"{c}Index", coded[c][1]) for c in strings}
+    means = fe.fit_means(train, numbers)
+
+    def build(df: DataFrame) -> DataFrame:
+        idx = {f"Imputed{c}Index": F.when(fe.frequency_code_expr(c, *coded[c]) == coded[c][1], F.lit(modes[c]))
+               .otherwise(fe.frequency_code_expr(c, *coded[c])).cast("double") for c in strings}
+        imp = fe.impute_mean_exprs(df, means)
+        out = df.select(KEY, F.col(LABEL).cast("double").alias("label"), "split",
+                        *[e.alias(n) for n, e in idx.items()], *[e.alias(n) for n, e in imp.items()])
+        return fe.pairwise_wide(out, list(imp), "product")
+
+    data = build(p)
+    imputed = [f"Imputed{c}" for c in numbers]
+    feats = [f"Imputed{c}Index" for c in strings] + imputed + [f"{a}_x_{b}" for a, b in fe.pair_names(imputed)]
+    train_rows = ml.with_folds(data.where(F.col("split") == "train"), folds, seed, [KEY], None) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    grid = [{"maxDepth": d} for d in depths]
+    tr = ml.tune(train_rows, feats, ml.forest(seed=seed), grid, "fold", "auc", parallelism, seed, folds)
+    best_i = max(range(len(depths)), key=lambda i: (tr.all_scores[i], -depths[i]))
+    scored = tr.model.transform(data.where(F.col("split") == "test"))
+    test_auc = roc_auc_value(scored.select("label", ml.positive_probability(scored).alias("score")),
+                             "label", "score")
+    return spark.createDataFrame(
+        [(int(d), float(s), i == best_i, float(test_auc) if i == best_i and test_auc is not None else None)
+         for i, (d, s) in enumerate(zip(depths, tr.all_scores))],
+        "max_depth int, cv_auc double, chosen boolean, test_auc double")

@@ -3,9 +3,14 @@ z-score filtering, exact splits and staged preparation."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tablewright.functions.hashing import gaussian
 from tablewright.operators import features as fe
+from tablewright.operators import models as ml
+from tablewright.operators.metrics import accuracy
 from tablewright.operators.clean import drop_missing, select_by_type
 from tablewright.operators.outliers import zscore_filter_sequential
 from tablewright.operators.profile import describe_numeric
@@ -176,3 +181,129 @@ def staged_preparation(spark: SparkSession, tables_dir: str, root: str, seed: in
 
 def wine_staged_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_preparation(spark, tables_dir, work_dir(spark, "wine_staged_tables"))
+
+
+# ---- models -------------------------------------------------------------------
+
+def _label_index(df: DataFrame) -> tuple[DataFrame, list]:
+    """Wine classes mapped to 0-based label codes (sorted class values)."""
+    classes = sorted(r[0] for r in df.select(LABEL).distinct().collect())
+    return df.withColumn("label", fe.label_code_expr(LABEL, classes).cast("double")), classes
+
+
+def multiclass_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> tuple[DataFrame, list]:
+    """Complete rows with an exact 20% test split and label codes."""
+    w = drop_missing(wine(spark, tables_dir))
+    split = exact_split(w, 0.2, seed, [KEY])
+    labelled, classes = _label_index(split)
+    return labelled.persist(StorageLevel.MEMORY_AND_DISK), classes
+
+
+def fit_multiclass(train: DataFrame, features: list[str]):
+    return Pipeline(stages=[ml.assembler(features), ml.logistic(family="multinomial")]).fit(train)
+
+
+def wine_multiclass_fit(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Default multinomial logistic regression; accuracy on the exact 20%
+    holdout."""
+    data, _ = multiclass_split(spark, tables_dir, seed)
+    feats = numeric_features(data.drop("label"))
+    train = data.where(F.col("split") == "train")
+    test = data.where(F.col("split") == "test")
+    model = fit_multiclass(train, feats)
+    acc = accuracy(model.transform(test), "label", "prediction")
+    counts = data.groupBy("split").count()
+    n_train = counts.where(F.col("split") == "train").select(F.col("count").alias("n_train"))
+    n_test = counts.where(F.col("split") == "test").select(F.col("count").alias("n_test"))
+    return n_train.crossJoin(n_test).crossJoin(acc.select("accuracy"))
+
+
+def noise_trials(model, test: DataFrame, features: list[str], trials: int, sigma: float,
+                 seed: int) -> DataFrame:
+    """Accuracy per trial with independent Gaussian noise on every feature
+    of every test row: one scoring pass over test rows x trials."""
+    noisy = test.select(KEY, "label", *features,
+                        F.explode(F.sequence(F.lit(1), F.lit(trials))).alias("trial"))
+    noisy = noisy.select(KEY, "label", "trial", *[
+        (F.col(c) + F.lit(sigma) * gaussian(seed, F.col(KEY), F.col("trial"), F.lit(i))).alias(c)
+        for i, c in enumerate(features)])
+    scored = model.transform(noisy)
+    return scored.groupBy("trial").agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))
+                                       .alias("accuracy"))
+
+
+def noise_summary(clean_acc: DataFrame, per_trial: DataFrame, trials: int, z: float = 1.959964) -> DataFrame:
+    stats = per_trial.agg(F.avg("accuracy").alias("mean_accuracy"),
+                          F.stddev_pop("accuracy").alias("_sd"))
+    se = F.col("_sd") / F.lit(trials ** 0.5)
+    return clean_acc.select(F.col("accuracy").alias("clean_accuracy")).crossJoin(stats).select(
+        "clean_accuracy", F.lit(trials).alias("trials"), "mean_accuracy", se.alias("std_error"),
+        (F.col("mean_accuracy") - F.lit(z) * se).alias("ci_low"),
+        (F.col("mean_accuracy") + F.lit(z) * se).alias("ci_high"))
+
+
+def wine_noise_robustness(spark: SparkSession, tables_dir: str, trials: int = 50, sigma: float = 1.2,
+                          seed: int = 42) -> DataFrame:
+    """Clean and noisy accuracy of the holdout model on min-max scaled
+    features (scaler fitted on training rows)."""
+    data, _ = multiclass_split(spark, tables_dir, seed)
+    feats = numeric_features(data.drop("label"))
+    stats = fe.fit_minmax(data.where(F.col("split") == "train"), feats)
+    scaled = data.select(KEY, "label", "split", *[fe.minmax_expr(c, *stats[c]).alias(c) for c in feats])
+    train = scaled.where(F.col("split") == "train")
+    test = scaled.where(F.col("split") == "test")
+    model = fit_multiclass(train, feats)
+    clean_acc = accuracy(model.transform(test), "label", "prediction")
+    return noise_summary(clean_acc, noise_trials(model, test, feats, trials, sigma, seed), trials)
+
+
+def feature_challenge_job(spark: SparkSession, tables_dir: str, root: str, seed: int = 42,
+                          trials: int = 50, sigma: float = 1.2, tol: float = 0.01) -> DataFrame:
+    """Stage and scale the data, fit the production ('base') feature set and
+    the 'max' and 'product' challengers on training rows, score each on a
+    validation part, decide by the champion/challenger rule and noise-test
+    the winner on the test rows.  Returns one row per feature set."""
+    prepared = staged_preparation(spark, tables_dir, f"{root}/stages", seed)
+    feats = numeric_features(prepared.drop("Cellar_encoded"))
+    labelled, _ = _label_index(prepared)
+    train_all = labelled.where(F.col("split") == "train").drop("split")
+    inner = exact_split(train_all, 0.2, seed + 1, [KEY])
+    fit_rows = inner.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    valid_rows = inner.where(F.col("split") == "test")
+    test_rows = labelled.where(F.col("split") == "test")
+    base_cols = feats + ["Cellar_encoded"]
+    sets = {
+        "base": (lambda d: d, base_cols),
+        "max": (lambda d: fe.pairwise_wide(d, feats, "max"),
+                base_cols + [f"max_{a}_{b}" for a, b in fe.pair_names(feats)]),
+        "product": (lambda d: fe.pairwise_wide(d, feats, "product"),
+                    base_cols + [f"{a}_x_{b}" for a, b in fe.pair_names(feats)]),
+    }
+    rows, fitted = [], {}
+    for name, (build, cols) in sets.items():
+        model = fit_multiclass(build(fit_rows), cols)
+        acc = accuracy(model.transform(build(valid_rows)), "label", "prediction").first()["accuracy"]
+        fitted[name] = (model, build, cols)
+        rows.append((name, float(acc) if acc is not None else None))
+    scores = {n: a for n, a in rows}
+    best_challenger = max(scores["max"], scores["product"])
+    if best_challenger - scores["base"] < -tol:
+        winner = "base"
+    else:
+        winner = "max" if scores["max"] > scores["product"] else "product"
+    model, build, cols = fitted[winner]
+    test_feats = build(test_rows)
+    clean_acc = accuracy(model.transform(test_feats), "label", "prediction")
+    noisy = noise_summary(clean_acc, noise_trials(model, test_feats, cols, trials, sigma, seed), trials).first()
+    result = spark.createDataFrame(
+        [(n, a, n == winner, noisy["clean_accuracy"] if n == winner else None,
+          noisy["mean_accuracy"] if n == winner else None, noisy["ci_low"] if n == winner else None,
+          noisy["ci_high"] if n == winner else None) for n, a in rows],
+        "feature_set string, validation_accuracy double, chosen boolean, test_accuracy double, "
+        "noisy_mean_accuracy double, noisy_ci_low double, noisy_ci_high double")
+    sink_parquet(result, f"{root}/feature_challenge")
+    return spark.read.parquet(f"{root}/feature_challenge")
+
+
+def wine_feature_challenge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feature_challenge_job(spark, tables_dir, work_dir(spark, "wine_feature_challenge"))
