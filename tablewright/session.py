@@ -21,7 +21,7 @@ DEFAULT_CONF = {
 
 def build_session(master: str = "local[*]", app_name: str = "tablewright",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict | None = None) -> SparkSession:
+                  extra_conf: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     A checkpoint folder is only chosen here when the deployment has not named
@@ -29,6 +29,9 @@ def build_session(master: str = "local[*]", app_name: str = "tablewright",
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    # In local mode the executors live in the driver JVM, so this is the heap
+    # every task shares; it only takes effect when the JVM starts here.
+    conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
