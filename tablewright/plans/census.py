@@ -7,6 +7,7 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tablewright.plans.reference_sql import is_nan_sql
 from tablewright.operators.clean import drop_missing, floats_to_int, trim_strings
 from tablewright.operators.joins import join_full_outer
 from tablewright.operators.profile import missing_profile
@@ -45,7 +46,7 @@ def census_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _missing_profile_sql(table, cols, float_cols):
     parts = [f"SELECT '__rows__' AS column_name, count(*) AS missing_count FROM {table}"]
     for c in cols:
-        cond = f"{c} IS NULL OR isnan({c})" if c in float_cols else f"{c} IS NULL"
+        cond = f"{c} IS NULL OR {is_nan_sql(c)}" if c in float_cols else f"{c} IS NULL"
         parts.append(f"SELECT '{c}', count(*) FILTER (WHERE {cond}) FROM {table}")
     return "\nUNION ALL\n".join(parts)
 
@@ -62,7 +63,7 @@ CENSUS_AGE_30_TO_50_SQL = "SELECT * FROM census_people WHERE age BETWEEN 30 AND
 
 # DuckDB: the normalized, complete census rows.
 _NORMALIZED_CENSUS_SQL = "SELECT " + ", ".join(
-    [f"CASE WHEN isnan({c}) THEN NULL ELSE trunc({c})::INTEGER END AS {c}" if c in FLOAT_COLUMNS
+    [f"CASE WHEN {is_nan_sql(c)} THEN NULL ELSE trunc({c})::INTEGER END AS {c}" if c in FLOAT_COLUMNS
      else (f"trim({c}, ' ') AS {c}" if c in STRING_COLUMNS else c) for c in CENSUS_COLUMNS]
 ) + " FROM census_people"
 _COMPLETE_CENSUS_SQL = (f"SELECT * FROM ({_NORMALIZED_CENSUS_SQL}) WHERE "

@@ -19,6 +19,7 @@ from tablewright.operators.profile import (box_stats, crosstab_percent, group_pr
                                            to_long, value_frequencies)
 from tablewright.operators.quantiles import exact_quantiles, quantiles_wide
 from tablewright.operators.sampling import stratified_folds, stratified_split
+from tablewright.plans.reference_sql import nan_as_null_sql
 from tablewright.sources.sinks import sink_parquet, work_dir
 from tablewright.sources.tables import read_table
 
@@ -39,9 +40,8 @@ def exams(spark: SparkSession, tables_dir: str, columns: list[str] | None = None
 
 # DuckDB: one row per exam with NaN as NULL.
 EXAMS_SQL = ("SELECT DISTINCT ON (exam_id) exam_id, age, sex, cp, trestbps, chol, fbs, restecg, thalach, "
-             "exang, CASE WHEN isnan(oldpeak) THEN NULL ELSE oldpeak END AS oldpeak, slope, "
-             "CASE WHEN isnan(ca) THEN NULL ELSE ca END AS ca, "
-             "CASE WHEN isnan(thal) THEN NULL ELSE thal END AS thal, num FROM heart_exams")
+             f"exang, {nan_as_null_sql('oldpeak')} AS oldpeak, slope, {nan_as_null_sql('ca')} AS ca, "
+             f"{nan_as_null_sql('thal')} AS thal, num FROM heart_exams")
 
 
 # ---- profiles ------------------------------------------------------------------

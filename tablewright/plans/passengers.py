@@ -11,6 +11,7 @@ from tablewright.operators.metrics import roc_auc_value
 from tablewright.operators.sampling import weighted_split_label
 from tablewright.operators.clean import select_by_type
 from tablewright.operators.profile import distinct_counts
+from tablewright.plans.reference_sql import is_nan_sql
 from tablewright.sources.tables import read_table
 
 KEY = "PassengerId"
@@ -38,7 +39,7 @@ _PASSENGER_COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age",
                       "Ticket", "Fare", "Cabin", "Embarked"]
 TITANIC_DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(DISTINCT {c}) "
-    f"FILTER (WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if c in ('Age', 'Fare') else ''}) AS n_distinct "
+    f"FILTER (WHERE {c} IS NOT NULL{' AND NOT ' + is_nan_sql(c) if c in ('Age', 'Fare') else ''}) AS n_distinct "
     f"FROM passengers" for c in _PASSENGER_COLUMNS)
 
 
