@@ -4,6 +4,7 @@ except the final handful of numbers."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 
@@ -14,6 +15,7 @@ def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], buckets: int
     Rows are cut into ranges at approximate split points, range totals are
     accumulated in a tiny table and each range is scanned in its own task, so
     no single task sees every row."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     splits = df.agg(F.percentile_approx(order_col, [i / buckets for i in range(1, buckets)],
                                         10 * buckets).alias("_ps_splits"))
     b = df.crossJoin(splits).withColumn(
