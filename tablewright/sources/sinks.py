@@ -28,9 +28,20 @@ def sink_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwri
     df.write.mode(mode).option("header", header).options(**opts).csv(path)
 
 
+# Marker written for NULL in quoted CSV, so NULL and '' stay distinct.
+CSV_NULL_MARKER = "\\N"
+
+
 def sink_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Every field quoted, backslash as escape character."""
-    sink_csv(df, path, header=True, mode=mode, quoteAll=True, escape="\\")
+    """Every field quoted, backslash as escape character, NULL as ``\\N``."""
+    sink_csv(df, path, header=True, mode=mode, quoteAll=True, escape="\\", nullValue=CSV_NULL_MARKER)
+
+
+def read_csv_quoted(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read what ``sink_csv_quoted`` wrote, values unchanged."""
+    return (spark.read.schema(schema).option("header", True).option("escape", "\\")
+            .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
