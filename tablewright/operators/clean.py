@@ -140,3 +140,45 @@ def apply_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
         else:
             raise ValueError(f"unknown rule kind {r.kind}")
     return df
+
+
+def filter_compare(df: DataFrame, col: str, op: str, value) -> DataFrame:
+    """Equality or one-sided comparison; a missing value fails."""
+    c = F.col(col)
+    cond = {"==": c == value, "!=": c != value, "<": c < value, "<=": c <= value,
+            ">": c > value, ">=": c >= value}[op]
+    return df.where(cond)
+
+
+def filter_range(df: DataFrame, col: str, lo, hi, inclusive: bool = True) -> DataFrame:
+    """Closed (lo <= x <= hi) or open (lo < x < hi) range; NULL fails."""
+    c = F.col(col)
+    return df.where(c.between(lo, hi) if inclusive else (c > lo) & (c < hi))
+
+
+def filter_domain(df: DataFrame, col: str, values) -> DataFrame:
+    """Keep listed values only (NULL fails)."""
+    return df.where(F.col(col).isin(list(values)))
+
+
+def replace_where(df: DataFrame, col: str, cond, value) -> DataFrame:
+    """Overwrite values where ``cond`` holds (e.g. x < 100 becomes 0)."""
+    return df.withColumn(col, F.when(cond, F.lit(value)).otherwise(F.col(col)))
+
+
+def binarize_label(df: DataFrame, col: str, nonzero_positive: bool = True,
+                   null_as=None) -> DataFrame:
+    """0/1 label: 1 for non-zero (or for zero when ``nonzero_positive`` is
+    False); NULL stays NULL unless ``null_as`` gives a value."""
+    c = F.col(col)
+    pos = (c != 0) if nonzero_positive else (c == 0)
+    out = F.when(c.isNull(), F.lit(null_as)).otherwise(pos.cast("int"))
+    return df.withColumn(col, out.cast("int"))
+
+
+def union_by_name(*dfs: DataFrame) -> DataFrame:
+    """Bag union aligned by column name; absent columns become NULL."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

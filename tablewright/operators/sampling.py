@@ -157,3 +157,14 @@ def stratified_folds(df: DataFrame, label_col: str, k: int, seed: int, key_cols:
     at most one, membership is random under the seed."""
     ranked = rank_by_draw(df, seed, key_cols, group_cols=[label_col], rank_col="_fold_rank")
     return ranked.withColumn(fold_col, (F.col("_fold_rank") % k).cast("int")).drop("_fold_rank")
+
+
+def head_rows(df: DataFrame, n: int, order_by: list) -> DataFrame:
+    """The first ``n`` rows by an explicit order (top-n: each task keeps
+    its own n best, then one small merge)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def exact_sample(df: DataFrame, n: int, seed: int, key_cols: list[str]) -> DataFrame:
+    """Exactly min(n, rows) rows, uniformly without replacement."""
+    return flag_smallest(df, seed, key_cols, n, flag="_keep").where("_keep").drop("_keep")
