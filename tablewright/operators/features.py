@@ -123,14 +123,23 @@ def frequency_index_table(df: DataFrame, c: str) -> DataFrame:
 
 def fit_frequency_index(df: DataFrame, cols: list[str],
                         limit: int = MAX_CATEGORIES) -> dict[str, tuple[list, int]]:
-    """Per column: values in code order (descending count, ties ascending)
-    and K, the number of categories."""
+    """Per column: values in code order (descending count, ties ascending by
+    code point) and K, the number of categories.  All columns are counted in
+    one grouped pass; only the (bounded) category counts reach the driver."""
+    entries = [F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols]
+    long = df.select(F.explode(F.array(*entries)).alias("_kv")).select("_kv.c", "_kv.v") \
+             .where(F.col("v").isNotNull())
+    counts = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.limit(limit * len(cols) + 1).collect()
+    by_col: dict[str, list] = {c: [] for c in cols}
+    for r in rows:
+        by_col[r["c"]].append((r["v"], r["n"]))
     fitted = {}
     for c in cols:
-        rows = frequency_index_table(df, c).orderBy("_code").limit(limit + 1).collect()
-        if len(rows) > limit:
+        if len(by_col[c]) > limit:
             raise ValueError(f"column {c} has more than {limit} categories")
-        fitted[c] = ([r["_value"] for r in rows], len(rows))
+        ordered = sorted(by_col[c], key=lambda t: (-t[1], t[0]))
+        fitted[c] = ([v for v, _ in ordered], len(ordered))
     return fitted
 
 

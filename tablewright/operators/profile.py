@@ -66,7 +66,7 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         for c in cols])).alias("_d")).select("_d.*")
 
 
-def describe_numeric(df: DataFrame, cols: list[str], buckets: int = 64) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: list[str], buckets: int | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per column."""
     long = to_long(df, [], cols).where(F.col("value").isNotNull())
     moments = long.groupBy("column_name").agg(
@@ -157,7 +157,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
 
 
 def box_stats_long(long: DataFrame, group_cols: list[str], value_col: str = "value",
-                   k: float = 1.5, buckets: int = 64) -> DataFrame:
+                   k: float = 1.5, buckets: int | None = None) -> DataFrame:
     """Box-plot statistics per group of a long table: n, quartiles, whiskers
     (furthest data values inside the fences) and the count outside."""
     counts = value_counts(long, group_cols, value_col)
