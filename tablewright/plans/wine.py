@@ -200,7 +200,8 @@ def multiclass_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> tu
 
 
 def fit_multiclass(train: DataFrame, features: list[str]):
-    return Pipeline(stages=[ml.assembler(features), ml.logistic(family="multinomial")]).fit(train)
+    return Pipeline(stages=[ml.assembler(features), ml.logistic(family="multinomial")]).fit(
+        ml.training_frame(train))
 
 
 def wine_multiclass_fit(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
