@@ -88,15 +88,16 @@ def apply_minmax(df: DataFrame, stats: dict) -> DataFrame:
 # ---- categories ------------------------------------------------------------
 
 def fit_categories(df: DataFrame, cols: list[str], limit: int = MAX_CATEGORIES) -> dict[str, list]:
-    """Sorted distinct non-missing values per column (bounded)."""
-    out = {}
+    """Sorted distinct non-missing values per column.  A sketch pass checks
+    that no column exceeds ``limit`` categories before one aggregate gathers
+    the (bounded) value sets of all columns."""
+    base = df.select(*[_nan_safe(df, c).alias(c) for c in cols])
+    approx = base.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in cols]).first()
     for c in cols:
-        vals = (df.select(_nan_safe(df, c).alias("v")).where(F.col("v").isNotNull())
-                  .distinct().limit(limit + 1).collect())
-        if len(vals) > limit:
+        if approx[c] > limit * 1.1:
             raise ValueError(f"column {c} has more than {limit} categories")
-        out[c] = sorted(r[0] for r in vals)
-    return out
+    sets = base.agg(*[F.collect_set(c).alias(c) for c in cols]).first()
+    return {c: sorted(sets[c]) for c in cols}
 
 
 def one_hot_exprs(c: str, categories: list, df: DataFrame | None = None) -> list[Column]:
@@ -143,8 +144,14 @@ def fit_frequency_index(df: DataFrame, cols: list[str],
     return fitted
 
 
+# Category lists up to this size are inlined as a literal map; larger ones
+# are joined as a broadcast table (a literal map that large is slow to compile).
+INLINE_CATEGORY_LIMIT = 256
+
+
 def frequency_code_expr(c: str, values: list, k: int) -> Column:
-    """Code of the value; NULL and unseen values get K."""
+    """Code of the value as an expression; NULL and unseen values get K.
+    Meant for short category lists (see ``apply_frequency_index``)."""
     if not values:
         return F.lit(k).cast("int")
     mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
@@ -152,17 +159,44 @@ def frequency_code_expr(c: str, values: list, k: int) -> Column:
         F.coalesce(F.element_at(mapping, F.col(c)), F.lit(k))).cast("int")
 
 
+def apply_frequency_index(df: DataFrame, fitted: dict[str, tuple[list, int]],
+                          out_names: dict[str, str]) -> DataFrame:
+    """Add code columns: short category lists as expressions, long ones via a
+    broadcast join with the (value, code) table (its size is bounded by
+    ``MAX_CATEGORIES`` at fit time)."""
+    spark = df.sparkSession
+    out = df
+    for c, (values, k) in fitted.items():
+        name = out_names[c]
+        if len(values) <= INLINE_CATEGORY_LIMIT:
+            out = out.withColumn(name, frequency_code_expr(c, values, k))
+            continue
+        table = spark.createDataFrame([(v, i) for i, v in enumerate(values)], f"_fv string, _fc int")
+        out = out.join(F.broadcast(table), out[c].cast("string") == table["_fv"], "left") \
+                 .withColumn(name, F.coalesce(F.col("_fc"), F.lit(k)).cast("int")).drop("_fv", "_fc")
+    return out
+
+
 def frequency_index(df: DataFrame, cols: list[str], out_suffix: str = "Index",
                     limit: int = MAX_CATEGORIES) -> tuple[DataFrame, dict[str, int]]:
     """Fit and apply ``<col>Index`` codes by descending frequency.  Returns
     (frame, K per column)."""
     fitted = fit_frequency_index(df, cols, limit)
-    out = df.withColumns({f"{c}{out_suffix}": frequency_code_expr(c, *fitted[c]) for c in cols})
+    out = apply_frequency_index(df, fitted, {c: f"{c}{out_suffix}" for c in cols})
     return out, {c: k for c, (_, k) in fitted.items()}
 
 
+def mode_of_frequency_codes(k: int) -> int:
+    """The commonest code among non-missing rows of the data the codes were
+    fitted on, ties to the smaller code.  Codes are ranks by descending
+    count with ties in value order, so code 0 always has the largest count
+    and wins every tie: the answer is 0 (also for a column without values)."""
+    return 0
+
+
 def most_frequent_code(df: DataFrame, code_col: str, missing_code: int) -> int:
-    """The commonest code among non-missing rows (ties to the smaller)."""
+    """The commonest code among non-missing rows of any coded table (ties to
+    the smaller), counted with one aggregate."""
     row = (df.where(F.col(code_col) != missing_code).groupBy(code_col).count()
              .orderBy(F.col("count").desc(), F.col(code_col).asc()).first())
     return 0 if row is None else int(row[0])

@@ -79,7 +79,7 @@ def mode_impute_codes(indexed: DataFrame, cols: list[str], ks: dict[str, int]) -
     """Expressions replacing the missing code K with the commonest code."""
     out = {}
     for c in cols:
-        mode = fe.most_frequent_code(indexed, f"{c}Index", ks[c])
+        mode = fe.mode_of_frequency_codes(ks[c])
         out[f"Imputed{c}Index"] = F.when(F.col(f"{c}Index") == ks[c], F.lit(mode)) \
                                    .otherwise(F.col(f"{c}Index")).cast("int")
     return out
@@ -109,16 +109,16 @@ def titanic_forest(spark: SparkSession, tables_dir: str, seed: int = 7576, folds
     train = p.where(F.col("split") == "train")
     strings, numbers = string_features(p), numeric_features(p)
     coded = fe.fit_frequency_index(train, strings)
-    train_idx = train.withColumns({f"{c}Index": fe.frequency_code_expr(c, *coded[c]) for c in strings})
-    modes = {c: fe.most_frequent_code(train_idx, f"{c}Index", coded[c][1]) for c in strings}
+    modes = {c: fe.mode_of_frequency_codes(coded[c][1]) for c in strings}
     means = fe.fit_means(train, numbers)
 
     def build(df: DataFrame) -> DataFrame:
-        idx = {f"Imputed{c}Index": F.when(fe.frequency_code_expr(c, *coded[c]) == coded[c][1], F.lit(modes[c]))
-               .otherwise(fe.frequency_code_expr(c, *coded[c])).cast("double") for c in strings}
-        imp = fe.impute_mean_exprs(df, means)
-        out = df.select(KEY, F.col(LABEL).cast("double").alias("label"), "split",
-                        *[e.alias(n) for n, e in idx.items()], *[e.alias(n) for n, e in imp.items()])
+        coded_df = fe.apply_frequency_index(df, coded, {c: f"_{c}Code" for c in strings})
+        idx = {f"Imputed{c}Index": F.when(F.col(f"_{c}Code") == coded[c][1], F.lit(modes[c]))
+               .otherwise(F.col(f"_{c}Code")).cast("double") for c in strings}
+        imp = fe.impute_mean_exprs(coded_df, means)
+        out = coded_df.select(KEY, F.col(LABEL).cast("double").alias("label"), "split",
+                              *[e.alias(n) for n, e in idx.items()], *[e.alias(n) for n, e in imp.items()])
         return fe.pairwise_wide(out, list(imp), "product")
 
     data = build(p)

@@ -138,11 +138,18 @@ def split_three_ways(df: DataFrame, seed: int = 42, test_fraction: float = 0.2)
     return first.where(F.col("split") == "test").unionByName(second)
 
 
-def wine_split_exact(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Exactly ceil(n/5) test rows; the validation carve-out of the training
-    rows is available through ``split_three_ways``."""
+def split_exact_job(spark: SparkSession, tables_dir: str, out_dir: str | None, seed: int = 42) -> DataFrame:
+    """Exactly ceil(n/5) test rows; the same rule on the training rows
+    carves out a validation part, written with the other two."""
     w = wine(spark, tables_dir).select(KEY, LABEL)
-    return exact_split(w, 0.2, seed, [KEY]).select(KEY, LABEL, "split")
+    first = exact_split(w, 0.2, seed, [KEY]).select(KEY, LABEL, "split")
+    if out_dir:
+        sink_parquet(split_three_ways(w, seed), f"{out_dir}/train_validation_test")
+    return first
+
+
+def wine_split_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_exact_job(spark, tables_dir, work_dir(spark, "wine_split_exact"))
 
 
 def staged_preparation(spark: SparkSession, tables_dir: str, root: str, seed: int = 42) -> DataFrame:

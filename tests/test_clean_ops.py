@@ -82,3 +82,18 @@ def test_heart_presets_on_odd_values(spark):
     assert sp[2].oldpeak == 0.0 and sp[4].trestbps == 0.0 and sp[5].prop == 1.0
     assert sp[8].oldpeak == 4.0 and sp[8].num == 1 and sp[1].num == 1
     assert pd_[8].num is None and pd_[1].smoke == -9.0 and pd_[1].num == 2.0
+
+
+def test_frequency_codes_mode_is_zero_and_long_lists_join(spark):
+    from tablewright.operators import features as fe
+    # made-up category column: 300 distinct values (joined, not inlined), ties and NULLs
+    rows = [(i, f"t{i % 300:03d}" if i % 7 else None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id int, t string")
+    coded, ks = fe.frequency_index(df, ["t"])
+    assert ks["t"] == 300
+    assert fe.most_frequent_code(coded, "tIndex", ks["t"]) == fe.mode_of_frequency_codes(ks["t"]) == 0
+    assert coded.where("t IS NULL").select("tIndex").distinct().first()[0] == 300
+    counts = {r.t: r["count"] for r in df.groupBy("t").count().collect() if r.t is not None}
+    best = sorted(counts, key=lambda v: (-counts[v], v))
+    got = {r.t: r.tIndex for r in coded.where("t IS NOT NULL").select("t", "tIndex").distinct().collect()}
+    assert got == {v: i for i, v in enumerate(best)}
