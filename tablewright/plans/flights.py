@@ -181,3 +181,22 @@ def export_flight_sample(spark: SparkSession, tables_dir: str, out_dir: str,
 
 def flight_sample_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_flight_sample(spark, tables_dir, work_dir(spark, "flight_sample_export"))
+
+
+def flight_delay_report(spark: SparkSession, tables_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
+    """Per airline, on an exact uniform sample of ``n`` stored rows: the
+    short-delay box plot (0 < DepDelay/60 < 5 hours) beside the delay-cause
+    totals and shares, as one report row.  Copies drawn into the sample are
+    counted once per FlightId, like the full-table jobs."""
+    sample = sample_flights_exact(spark, tables_dir, n, seed).select(
+        "FlightId", "Reporting_Airline", "DepDelay", *CAUSES)
+    sample = sample.persist()
+    hours = F.col("DepDelay") / F.lit(60.0)
+    short = one_per_flight(sample.where((hours > 0) & (hours < 5))) \
+        .select("Reporting_Airline", hours.alias("value"))
+    box = box_stats_long(short, ["Reporting_Airline"])
+    complete = sample.where(F.col("Reporting_Airline").isNotNull())
+    for c in CAUSES:
+        complete = complete.where(F.col(c).isNotNull())
+    shares = group_share(one_per_flight(complete), "Reporting_Airline", CAUSES, CAUSE_PCT)
+    return box.join(shares, "Reporting_Airline", "full")
