@@ -17,7 +17,7 @@ from tablewright.operators.clean import drop_missing, nan_to_null_all, one_per_k
 from tablewright.operators.metrics import accuracy, classification_report, confusion_matrix, roc_auc
 from tablewright.operators.profile import (box_stats, crosstab_percent, group_profile, histogram,
                                            to_long, value_frequencies)
-from tablewright.operators.quantiles import exact_quantiles, quantiles_wide
+from tablewright.operators.quantiles import DEFAULT_BUCKETS, SINGLE_RANGE_LIMIT, exact_quantiles, quantiles_wide
 from tablewright.operators.sampling import stratified_folds, stratified_split
 from tablewright.plans.reference_sql import nan_as_null_sql
 from tablewright.sources.sinks import sink_parquet, work_dir
@@ -226,10 +226,14 @@ def iqr_filter_sequential(df: DataFrame, cols: list[str], k: float = 1.5) -> Dat
     quartiles (distributed) and filters with literal bounds, so the plan is
     a chain of simple filters over the cached input."""
     base = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Filtering only removes values, so one distinct count per column on the
+    # input picks the quantile plan for every later step.
+    distinct = base.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
     current = base
     for c in cols:
-        q = quantiles_wide(exact_quantiles(current.select(F.lit(1).alias("_g"), c), ["_g"], c, [0.25, 0.75]),
-                           ["_g"], [0.25, 0.75], ["q1", "q3"]).first()
+        buckets = 1 if distinct[c] <= SINGLE_RANGE_LIMIT else DEFAULT_BUCKETS
+        q = quantiles_wide(exact_quantiles(current.select(F.lit(1).alias("_g"), c), ["_g"], c, [0.25, 0.75],
+                                           buckets), ["_g"], [0.25, 0.75], ["q1", "q3"]).first()
         if q is None:
             break
         iqr = q["q3"] - q["q1"]
