@@ -23,12 +23,6 @@ def parse_number(c) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
-def nan_to_null(c) -> Column:
-    """NaN becomes NULL; other values pass unchanged."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def missing(c, floating: bool) -> Column:
     """True where a value is missing: NULL, or NaN in a floating column."""
     c = _col(c)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tablewright.functions.numeric import is_floating
+from tablewright.functions.text import split_single_spaces
 from tablewright.operators.quantiles import exact_quantiles_from_counts, quantiles_wide, value_counts
 
 
@@ -202,6 +203,6 @@ def group_profile(df: DataFrame, cols: list[str], by: str) -> DataFrame:
 def word_count(lines: DataFrame, text_col: str, min_count: int = 3) -> DataFrame:
     """Words split at every single space (empty pieces count), kept when
     seen at least ``min_count`` times."""
-    words = lines.select(F.explode(F.split(F.col(text_col), " ", -1)).alias("word"))
+    words = lines.select(F.explode(split_single_spaces(text_col)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count")) \
                 .where(F.col("count") >= min_count)

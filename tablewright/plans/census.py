@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tablewright.plans.reference_sql import is_nan_sql
 from tablewright.operators.clean import drop_missing, floats_to_int, trim_strings
 from tablewright.operators.joins import join_full_outer
-from tablewright.operators.profile import missing_profile
+from tablewright.operators.profile import group_mean, missing_profile
 from tablewright.sources.sinks import sink_csv, work_dir
 from tablewright.sources.tables import read_table
 
@@ -72,8 +72,7 @@ _COMPLETE_CENSUS_SQL = (f"SELECT * FROM ({_NORMALIZED_CENSUS_SQL}) WHERE "
 
 def marital_gain_bias(df: DataFrame) -> DataFrame:
     """Mean capital gain per marital status of complete, normalized rows."""
-    clean = drop_missing(normalize(df))
-    return clean.groupBy("marital_status").agg(F.avg("capital_gain").alias("average_capital_gain"))
+    return group_mean(drop_missing(normalize(df)), "marital_status", "capital_gain", "average_capital_gain")
 
 
 def census_marital_gain_bias(spark: SparkSession, tables_dir: str, show_status: str | None = "Divorced") -> DataFrame:

@@ -52,13 +52,3 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     return value or None
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable, using the configured folder."""
-    path = checkpoint_dir(spark)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path

@@ -97,3 +97,17 @@ def test_frequency_codes_mode_is_zero_and_long_lists_join(spark):
     best = sorted(counts, key=lambda v: (-counts[v], v))
     got = {r.t: r.tIndex for r in coded.where("t IS NOT NULL").select("t", "tIndex").distinct().collect()}
     assert got == {v: i for i, v in enumerate(best)}
+
+
+def test_projection_rescale_and_fitted_scalers(spark):
+    from tablewright.functions.numeric import rescale
+    from tablewright.operators import features as fe
+    from tablewright.operators.clean import project_columns
+    df = spark.createDataFrame([(1, 60.0, 5.0), (2, 90.0, 5.0), (3, None, 5.0)], "id int, m double, c double")
+    p = project_columns(df, drop=["c"], rename={"m": "minutes"}, copy={"id": "key"})
+    assert p.columns == ["id", "minutes", "key"]
+    assert [r[0] for r in df.select(rescale("m", 60)).collect()] == [1.0, 1.5, None]
+    std = fe.apply_standard(df, fe.fit_standard(df, ["m", "c"])).orderBy("id").collect()
+    assert [r.m for r in std] == [-1.0, 1.0, None] and [r.c for r in std] == [0.0, 0.0, 0.0]
+    mm = fe.apply_minmax(df, fe.fit_minmax(df, ["m", "c"])).orderBy("id").collect()
+    assert [r.m for r in mm] == [0.0, 1.0, None] and [r.c for r in mm] == [0.0, 0.0, 0.0]

@@ -57,3 +57,16 @@ def test_parquet_text_and_inline(spark, tmp_out):
     assert fs.scan_parquet(spark, os.path.join(tmp_out, "p")).first().k == "Married"
     sink_text(dim.select(F.format_string("('%s', %d)", "k", F.lit(3)).alias("value")), os.path.join(tmp_out, "t"))
     assert fs.scan_text(spark, os.path.join(tmp_out, "t")).first().value == "('Married', 3)"
+
+
+def test_csv_readers_inferred_and_declared(spark, tmp_out):
+    folder = os.path.join(tmp_out, "census")
+    # made-up headerless census-like rows with a leading space and an empty cell
+    _write(folder, "c.csv", b"39, State-gov,77516.0\n50, ,83311.0\n")
+    declared = fs.scan_csv_schema(spark, folder, "age int, workclass string, fnlwgt float")
+    assert [tuple(r) for r in declared.orderBy("age").collect()] == [(39, " State-gov", 77516.0), (50, " ", 83311.0)]
+    _write(os.path.join(tmp_out, "h"), "h.csv", b"a,b\n1,x\n2,\n")
+    inferred = fs.scan_csv_inferred(spark, os.path.join(tmp_out, "h"))
+    assert dict(inferred.dtypes) == {"a": "int", "b": "string"}
+    strings = fs.scan_csv_strings(spark, os.path.join(tmp_out, "h"))
+    assert dict(strings.dtypes) == {"a": "string", "b": "string"}
