@@ -50,23 +50,24 @@ def flag_smallest(df: DataFrame, seed: int, key_cols: list[str], quota,
     """Add boolean ``flag``: true for the ``quota`` rows of each group with
     the smallest draw (ties broken by the key columns).
 
-    ``quota`` is an int (same for every group) or a DataFrame with the group
-    columns plus ``_quota``.
+    ``quota`` is an int (same for every group), a float fraction (quota
+    ``ceil(fraction * group size)``, taken from the bucket counts so the
+    input is not counted separately) or a DataFrame with the group columns
+    plus ``_quota``.
     """
     g = list(group_cols or [])
     d = _with_draw(df, seed, key_cols, bucket_bits)
-    if isinstance(quota, int):
-        quotas = d.select(*g).distinct().withColumn("_quota", F.lit(int(quota)).cast("long")) \
-            if g else None
-    else:
-        quotas = quota
+    quotas = quota if isinstance(quota, DataFrame) else None
     counts = d.groupBy(*g, _B).agg(F.count(F.lit(1)).alias("_s_bcnt"))
     w = (Window.partitionBy(*g) if g else Window.partitionBy()).orderBy(_B)
     offsets = counts.select(
         *g, _B, "_s_bcnt",
         (F.sum("_s_bcnt").over(w.rowsBetween(Window.unboundedPreceding, 0))
          - F.col("_s_bcnt")).alias("_s_start"))
-    if quotas is None:
+    if isinstance(quota, float):
+        size = F.sum("_s_bcnt").over(Window.partitionBy(*g) if g else Window.partitionBy())
+        offsets = offsets.withColumn("_quota", F.ceil(F.lit(quota) * size - F.lit(1e-9)).cast("long"))
+    elif quotas is None:
         offsets = offsets.withColumn("_quota", F.lit(int(quota)).cast("long"))
     else:
         offsets = offsets.join(quotas, g, "inner")
@@ -109,9 +110,7 @@ def rank_by_draw(df: DataFrame, seed: int, key_cols: list[str],
 def exact_split(df: DataFrame, test_fraction: float, seed: int, key_cols: list[str],
                 split_col: str = "split") -> DataFrame:
     """Exactly ``ceil(test_fraction * n)`` rows get 'test', the rest 'train'."""
-    n = df.count()
-    k = int(math.ceil(test_fraction * n - 1e-9))
-    flagged = flag_smallest(df, seed, key_cols, k, flag="_is_test")
+    flagged = flag_smallest(df, seed, key_cols, float(test_fraction), flag="_is_test")
     return flagged.withColumn(split_col, F.when(F.col("_is_test"), "test").otherwise("train")) \
                   .drop("_is_test")
 
