@@ -88,14 +88,13 @@ def describe_numeric(df: DataFrame, cols: list[str], buckets: int | None = None)
 
 def value_frequencies(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count and share of each non-missing value; missing values get no row
-    but stay in the denominator (all rows)."""
-    total = df.agg(F.count(F.lit(1)).alias("_rows"))
+    but stay in the denominator (all rows).  One grouped pass: the NULL
+    group's count completes each column's total."""
     long = to_long(df, [], cols)
-    counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value") \
-                 .agg(F.count(F.lit(1)).alias("count"))
-    return counts.crossJoin(total).select(
-        "column_name", "value", "count",
-        (F.col("count") / F.col("_rows")).alias("share"))
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    counts = counts.withColumn("_rows", F.sum("count").over(Window.partitionBy("column_name")))
+    return counts.where(F.col("value").isNotNull()).select(
+        "column_name", "value", "count", (F.col("count") / F.col("_rows")).alias("share"))
 
 
 def group_mean(df: DataFrame, by: str, col: str, alias: str) -> DataFrame:
