@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tablewright.functions.hashing import key_hash, uniform
@@ -52,13 +53,21 @@ def flag_smallest(df: DataFrame, seed: int, key_cols: list[str], quota,
 
     ``quota`` is an int (same for every group), a float fraction (quota
     ``ceil(fraction * group size)``, taken from the bucket counts so the
-    input is not counted separately) or a DataFrame with the group columns
-    plus ``_quota``.
+    input is not counted separately), a DataFrame with the group columns
+    plus ``_quota``, or a function from ``{group tuple: size}`` to
+    ``{group tuple: quota}`` (sizes read from the small bucket-count table).
     """
     g = list(group_cols or [])
     d = _with_draw(df, seed, key_cols, bucket_bits)
     quotas = quota if isinstance(quota, DataFrame) else None
     counts = d.groupBy(*g, _B).agg(F.count(F.lit(1)).alias("_s_bcnt"))
+    if callable(quota) and not isinstance(quota, DataFrame):
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        sizes = {tuple(r[c] for c in g): r["_n"]
+                 for r in counts.groupBy(*g).agg(F.sum("_s_bcnt").alias("_n")).collect()}
+        wanted = quota(sizes)
+        schema = ", ".join([f"`{c}` {d.schema[c].dataType.simpleString()}" for c in g] + ["_quota long"])
+        quotas = df.sparkSession.createDataFrame([(*k, int(v)) for k, v in wanted.items()], schema)
     w = (Window.partitionBy(*g) if g else Window.partitionBy()).orderBy(_B)
     offsets = counts.select(
         *g, _B, "_s_bcnt",
@@ -138,14 +147,12 @@ def stratified_split(df: DataFrame, label_col: str, test_fraction: float, seed:
                      key_cols: list[str], split_col: str = "split") -> DataFrame:
     """Test set of ``ceil(test_fraction * n)`` rows apportioned over classes by
     largest remainder; within a class test rows are the smallest draws."""
-    spark = df.sparkSession
-    class_counts = {r[0]: r[1] for r in df.groupBy(label_col).count().collect()}
-    total = int(math.ceil(test_fraction * sum(class_counts.values()) - 1e-9))
-    quotas = largest_remainder_quotas(class_counts, total)
-    quota_df = spark.createDataFrame(
-        [(c, int(q)) for c, q in quotas.items()],
-        f"{label_col} {df.schema[label_col].dataType.simpleString()}, _quota long")
-    flagged = flag_smallest(df, seed, key_cols, quota_df, group_cols=[label_col], flag="_is_test")
+    def quotas(sizes: dict) -> dict:
+        class_counts = {k[0]: v for k, v in sizes.items()}
+        total = int(math.ceil(test_fraction * sum(class_counts.values()) - 1e-9))
+        return {(c,): q for c, q in largest_remainder_quotas(class_counts, total).items()}
+
+    flagged = flag_smallest(df, seed, key_cols, quotas, group_cols=[label_col], flag="_is_test")
     return flagged.withColumn(split_col, F.when(F.col("_is_test"), "test").otherwise("train")) \
                   .drop("_is_test")
 
