@@ -36,28 +36,29 @@ def with_word_hashes(docs: DataFrame, text_col: str) -> DataFrame:
         F.slice("_words", F.lit(1), less), F.slice("_words", F.lit(2), less), lambda a, b: F.xxhash64(a, b)))
 
 
-def repeated_words(words: str, pairs: str) -> Column:
-    """How many words lie in a window of three that occurs twice or more.
+def with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Adds ``n_repeat_words``: how many words lie in a window of three that
+    occurs twice or more in the text.
 
-    Texts without a repeated window, the common case, cost one distinct;
-    only the others are sorted to find the places of the repeats.
+    Texts without a repeated window, the common case, cost one distinct; only
+    the others are sorted to find the places of the repeats.  Each step is a
+    select of its own, so that no array is computed twice.
     """
-    less = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.zip_with(F.slice(pairs, F.lit(1), less), F.slice(words, F.lit(3), less), lambda a, b: F.xxhash64(a, b))
-
-    def covered(found: Column) -> Column:
-        ranked = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-
-        def places(r: Column) -> Column:
-            same = F.transform(r, lambda x, k: F.when(
-                (x["h"] == F.get(r, k - 1)["h"]) | (x["h"] == F.get(r, k + 1)["h"]), x["i"]))
-            return F.size(F.array_distinct(F.flatten(F.transform(
-                F.array_compact(same), lambda p: F.array(p, p + 1, p + 2)))))
-        # binding the sorted array to a variable keeps it from being sorted again at each use
-        return F.get(F.transform(F.array(ranked), places), F.lit(0))
-
-    bound = lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w))
-    return F.get(F.transform(F.array(windows), bound), F.lit(0)).cast("long")
+    less = F.greatest(F.size("_words") - 2, F.lit(0))
+    windows = F.zip_with(F.slice("_pairs", F.lit(1), less), F.slice("_words", F.lit(3), less), lambda a, b: F.xxhash64(a, b))
+    repeats = rows.withColumn("_windows", windows).withColumn(
+        "_windows", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), F.col("_windows")))
+    ranked = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    sorted_ = repeats.withColumn("_ranked", ranked).withColumn("_hashes", F.col("_ranked.h")).withColumn("_places", F.col("_ranked.i"))
+    # equal to the one before or after it, in sorted order
+    same = F.filter(F.zip_with("_places", F.zip_with(
+        F.col("_hashes"), F.slice("_hashes", F.lit(2), F.size("_hashes")), lambda a, b: F.coalesce(a == b, F.lit(False))),
+        lambda place, twin: F.when(twin, place)), lambda place: place.isNotNull())
+    later = F.filter(F.zip_with(F.slice("_places", F.lit(2), F.size("_places")), F.zip_with(
+        F.col("_hashes"), F.slice("_hashes", F.lit(2), F.size("_hashes")), lambda a, b: F.coalesce(a == b, F.lit(False))),
+        lambda place, twin: F.when(twin, place)), lambda place: place.isNotNull())
+    covered = F.array_distinct(F.flatten(F.transform(F.concat(same, later), lambda p: F.array(p, p + 1, p + 2))))
+    return sorted_.withColumn("n_repeat_words", F.coalesce(F.when(F.col("_places").isNotNull(), F.size(covered)), F.lit(0)).cast("long"))
 
 
 def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
