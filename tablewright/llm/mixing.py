@@ -17,13 +17,12 @@ from tablewright.sources.tables import read_table
 
 OTHER = "other"
 SOURCE_CAP = 0.2  # most tokens that one source may give
-LANGUAGES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
-TOPICS = {"legal": 0.04, "contact": 0.04, "list": 0.04, OTHER: 0.88}
+LANGUAGES = {"en": 0.6, "de": 0.15, "fr": 0.14, "es": 0.11}
+TOPICS = {"legal": 0.015, "contact": 0.035, OTHER: 0.95}
 # The first pattern found names the topic of a text.
 TOPIC_PATTERNS = {
     "legal": r"(?i)\blicen[sc]ed?\b|\bcopyright\b",
     "contact": r"[\w.]+@\w+\.\w+|\+\d[\d ()-]{7,}",
-    "list": r"(?m)^\s*(?:[-*•]|\d+[.)])\s",
 }
 
 
