@@ -17,6 +17,7 @@ from tablewright.sources.tables import read_table
 
 OTHER = "other"
 SOURCE_CAP = 0.2  # most tokens that one source may give
+KEPT_SHARE = 0.75  # of all tokens
 LANGUAGES = {"en": 0.6, "de": 0.15, "fr": 0.14, "es": 0.11}
 TOPICS = {"legal": 0.015, "contact": 0.035, OTHER: 0.95}
 # The first pattern found names the topic of a text.
@@ -60,18 +61,34 @@ def fit_factors(mass: dict[tuple, float], targets: list[dict[str, float]], round
     return {cell: fitted[cell] / tokens for cell, tokens in cells.items()}
 
 
+def keep_probabilities(mass: dict[tuple, float], factors: dict[tuple, float], share: float) -> dict[tuple, float]:
+    """Probabilities in proportion to ``factors``, scaled to keep ``share`` of
+    all tokens; cells that would need more than all they have are kept whole."""
+    wanted, rest = share * sum(mass.values()), dict(factors)
+    whole: dict[tuple, float] = {}
+    while rest:
+        scale = (wanted - sum(mass[c] for c in whole)) / sum(mass[c] * f for c, f in rest.items())
+        full = {c for c, f in rest.items() if f * scale >= 1}
+        if not full:
+            return whole | {c: f * scale for c, f in rest.items()}
+        whole |= dict.fromkeys(full, 1.0)
+        rest = {c: f for c, f in rest.items() if c not in full}
+    return whole
+
+
 def mix_documents(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topics: dict[str, float] = TOPICS,
-                  source_cap: float = SOURCE_CAP, topic: Callable[[Column], Column] = topic_of, id_col: str = "doc_id",
+                  source_cap: float = SOURCE_CAP, kept_share: float = KEPT_SHARE, topic: Callable[[Column], Column] = topic_of, id_col: str = "doc_id",
                   seed: int = 23, tokens: Callable[[Column], Column] = lambda text: F.size(word_array(text))) -> DataFrame:
     """A sample of a documents table whose token shares follow the targets.
 
     Sources above ``source_cap`` are cut to it and all others share the rest.
     Languages and topics without a target of their own (NULL included) are one
     class, ``other``; where that has no target it keeps its present share.
-    The class that is scarcest against its target is kept whole; every other
-    document stays with a probability in proportion to its factor, decided by
-    a hash of its id, so repeated rows stay or go together.  Texts without
-    tokens count one.  Adds ``keep_probability``.
+    A document stays with a probability in proportion to the factor of its
+    classes, decided by a hash of its id, so repeated rows stay or go together.
+    About ``kept_share`` of all tokens stay; no document is repeated, so
+    classes short of tokens are kept whole and may miss their targets.  Texts
+    without tokens count one.  Adds ``keep_probability``.
     """
     dim = {"_source": F.coalesce("source", F.lit("")), "_lang": F.coalesce("lang", F.lit("")), "_topic": F.coalesce(topic(F.col("text")), F.lit(OTHER))}
     sized = docs.select(*[c.alias(n) for n, c in dim.items()], F.greatest(tokens(F.col("text")), F.lit(1)).cast("double").alias("_n"))
@@ -94,10 +111,9 @@ def mix_documents(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topi
         if OTHER not in goals[k]:
             share = sum(n for cell, n in cells.items() if cell[k] == OTHER) / total
             goals[k] = {value: goal * (1 - share) for value, goal in goals[k].items()} | {OTHER: share}
-    factors = fit_factors(cells, goals)
-    most = max(factors.values(), default=1.0)
+    chances = keep_probabilities(cells, fit_factors(cells, goals), kept_share)
     table = docs.sparkSession.createDataFrame(
-        [(*cell, factor / most) for cell, factor in factors.items()], "_c string, _l string, _t string, keep_probability double")
+        [(*cell, chance) for cell, chance in chances.items()], "_c string, _l string, _t string, keep_probability double")
     named = docs.withColumns({n: c for n, c in dim.items()}).withColumns(
         {"_c": source_class(), "_l": known("_lang", languages), "_t": known("_topic", topics)}).drop(*dim)
     return named.join(F.broadcast(table), ["_c", "_l", "_t"]).where(

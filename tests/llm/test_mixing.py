@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.mixing import fit_factors, mix_documents
+from tablewright.llm.mixing import fit_factors, keep_probabilities, mix_documents
 
 
 def test_fitted_shares_match_all_targets():
@@ -18,13 +18,20 @@ def test_hot_source_is_cut_to_the_cap(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("one two "), 20).alias("text"), F.when(F.col("id") % 7 == 0, "de").otherwise("en").alias("lang"),
         F.when(F.col("id") % 5 < 3, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 50)).alias("source"), F.lit(1).alias("_n"))
-    kept = mix_documents(docs, languages={"en": 0.5, "de": 0.5}, topics={"other": 1.0}, source_cap=0.2)
+    kept = mix_documents(docs, languages={"en": 0.5, "de": 0.5}, topics={"other": 1.0}, source_cap=0.2, kept_share=0.1)
     assert kept.columns == [*docs.columns, "keep_probability"]
     shares = kept.agg(F.avg((F.col("source") == "hot").cast("int")), F.avg((F.col("lang") == "de").cast("int")), F.max("keep_probability")).first()
-    assert shares[0] == pytest.approx(0.2, abs=0.03) and shares[1] == pytest.approx(0.5, abs=0.03) and shares[2] == 1.0
+    assert shares[0] == pytest.approx(0.2, abs=0.03) and shares[1] == pytest.approx(0.5, abs=0.03) and shares[2] <= 1
+    assert kept.count() == pytest.approx(0.1 * 20_000, rel=0.08)
 
 
 def test_odd_rows(documents):
     assert mix_documents(documents([])).count() == 0
     odd = documents([(1, None), (None, ""), (2, "text"), (2, "text")], lang=None)
-    assert mix_documents(odd, source_cap=1.0, topics={"other": 1.0}).count() == 4
+    assert mix_documents(odd, source_cap=1.0, kept_share=1.0, topics={"other": 1.0}).count() == 4
+
+
+def test_scarce_classes_are_kept_whole():
+    mass = {("a",): 1.0, ("b",): 99.0}
+    chances = keep_probabilities(mass, fit_factors(mass, [{"a": 0.5, "b": 0.5}]), 0.6)
+    assert chances == {("a",): 1.0, ("b",): pytest.approx(59 / 99)}
