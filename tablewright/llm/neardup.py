@@ -289,7 +289,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     members = _with_tiles(candidates.join(sizes, "component"), "component", "n", "id", tile_rows).select("id", "tile")
     # rows of equal id would meet as one: the text must be that of the set
-    grouped = texts.join(members, "id").groupBy("tile").applyInArrow(_similar_pairs(n, percent), "a bigint, b bigint")
+    # members grow with the corpus, so the join is planned as a shuffle at every size
+    grouped = texts.join(members.hint("merge"), "id").groupBy("tile").applyInArrow(_similar_pairs(n, percent), "a bigint, b bigint")
     found = connected_components(grouped).withColumnRenamed("id", "first")
     groups = sets.select("node", "first").join(found, "first", "left").select("node", F.coalesce("component", "first").alias("component"))
     return nodes.join(groups, "node", "left").select(
