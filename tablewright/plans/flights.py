@@ -14,7 +14,7 @@ from tablewright.operators.profile import box_stats_long, describe_numeric, grou
 from tablewright.operators.quantiles import approx_quantiles
 from tablewright.operators.sampling import bernoulli_sample, flag_smallest
 from tablewright.sources.sinks import sink_csv, sink_csv_single_file, work_dir
-from tablewright.sources.tables import read_table, read_table_with_row_id
+from tablewright.sources.tables import read_table, read_table
 
 CAUSES = {
     "CarrierDelay": "carrier_delay",
@@ -144,15 +144,28 @@ def flight_delay_approx_quantiles(spark: SparkSession, tables_dir: str,
                             [0.1, 0.25, 0.5, 0.75, 0.9], accuracy)
 
 
+def _flight_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each stored flight row: ``FlightId`` and a copy number.
+
+    Draws by these two do not depend on how the table is laid out in files.
+    """
+    counts = read_table(spark, tables_dir, "flight_delays", ["FlightId"]).groupBy("FlightId").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select("FlightId", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))
+
+
+def _drawn_rows(spark: SparkSession, tables_dir: str, drawn: DataFrame) -> DataFrame:
+    """The full rows of drawn copies; copies of a flight are equal, so any one serves."""
+    flights = read_table(spark, tables_dir, "flight_delays")
+    wanted = drawn.groupBy("FlightId").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    rows = flights.join(wanted, "FlightId").dropDuplicates(["FlightId"])
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n")))).select(*flights.columns)
+
+
 def sample_flights_exact(spark: SparkSession, tables_dir: str, n: int = 100_000,
                          seed: int = 42) -> DataFrame:
-    """Exactly min(n, N) rows, uniformly without replacement.  Each stored
-    row (copies included) is drawn by its file and row position, so the
-    choice does not depend on partitioning."""
-    f = read_table_with_row_id(spark, tables_dir, "flight_delays")
-    f = f.withColumn("_row_file", F.regexp_extract("_row_file", r"[^/]*$", 0))
-    flagged = flag_smallest(f, seed, ["_row_file", "_row_index"], n, flag="_keep")
-    return flagged.where("_keep").drop("_keep", "_row_file", "_row_index")
+    """Exactly min(n, N) rows, uniformly without replacement, copies included."""
+    flagged = flag_smallest(_flight_copies(spark, tables_dir), seed, ["FlightId", "_copy"], n, flag="_keep")
+    return _drawn_rows(spark, tables_dir, flagged.where("_keep"))
 
 
 def flight_sample_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,10 +175,8 @@ def flight_sample_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_flights_bernoulli(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
     """Each stored row kept independently with probability ``fraction``."""
-    f = read_table_with_row_id(spark, tables_dir, "flight_delays")
-    f = f.withColumn("_row_file", F.regexp_extract("_row_file", r"[^/]*$", 0))
-    return bernoulli_sample(f, fraction, seed, ["_row_file", "_row_index"]) \
-        .drop("_row_file", "_row_index")
+    return _drawn_rows(spark, tables_dir, bernoulli_sample(
+        _flight_copies(spark, tables_dir), fraction, seed, ["FlightId", "_copy"]))
 
 
 def export_flight_sample(spark: SparkSession, tables_dir: str, out_dir: str,
@@ -183,19 +194,16 @@ def flight_sample_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_flight_sample(spark, tables_dir, work_dir(spark, "flight_sample_export"))
 
 
-def flight_delay_report(spark: SparkSession, tables_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
-    """Per airline, on an exact uniform sample of ``n`` stored rows: the
-    short-delay box plot (0 < DepDelay/60 < 5 hours) beside the delay-cause
-    totals and shares, as one report row.  Copies drawn into the sample are
-    counted once per FlightId, like the full-table jobs."""
-    sample = sample_flights_exact(spark, tables_dir, n, seed).select(
-        "FlightId", "Reporting_Airline", "DepDelay", *CAUSES)
-    sample = sample.persist()
+def flight_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airline, over all flights: the short-delay box plot
+    (0 < DepDelay/60 < 5 hours) beside the delay-cause totals and shares, as
+    one report row."""
+    flights = _flights(spark, tables_dir, ["FlightId", "Reporting_Airline", "DepDelay", *CAUSES])
     hours = F.col("DepDelay") / F.lit(60.0)
-    short = one_per_flight(sample.where((hours > 0) & (hours < 5))) \
+    short = one_per_flight(flights.where((hours > 0) & (hours < 5))) \
         .select("Reporting_Airline", hours.alias("value"))
     box = box_stats_long(short, ["Reporting_Airline"])
-    complete = sample.where(F.col("Reporting_Airline").isNotNull())
+    complete = flights.where(F.col("Reporting_Airline").isNotNull())
     for c in CAUSES:
         complete = complete.where(F.col(c).isNotNull())
     shares = group_share(one_per_flight(complete), "Reporting_Airline", CAUSES, CAUSE_PCT)

@@ -40,6 +40,8 @@ def build_session(master: str = "local[*]", app_name: str = "tablewright",
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not checkpoint_dir(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="tablewright-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)

@@ -14,11 +14,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     """Read one named table; selecting ``columns`` lets the scan prune."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
-
-
-def read_table_with_row_id(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table plus ``_row_file``/``_row_index``: a stable identity per
-    stored row that does not depend on how Spark splits the files."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select("*", df["_metadata.file_path"].alias("_row_file"),
-                     df["_metadata.row_index"].alias("_row_index"))

@@ -63,7 +63,7 @@ def test_delay_report_on_whole_small_table(spark, data_root):
     # The sample size exceeds the small table, so the report covers every row
     # and must equal the full-table box plot and cause shares.
     tables = os.path.join(data_root, "sf0.001")
-    report = flights.flight_delay_report(spark, tables, n=10 ** 9)
+    report = flights.flight_delay_report(spark, tables)
     box_cols = ["Reporting_Airline", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]
     assert_matches_sql(report.where("n IS NOT NULL").select(*box_cols), tables, flights.SHORT_DELAY_BOXPLOT_SQL)
     share_cols = ["Reporting_Airline", "carrier_delay", "weather_delay", "nas_delay", "security_delay",
