@@ -77,14 +77,13 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_
     grams = with_word_hashes(marked, "_text").select("_trusted", F.explode(F.concat("_words", "_pairs")).alias("_gram"))
     counts = grams.groupBy(F.pmod("_gram", F.lit(BUCKETS)).alias("bucket")).agg(
         F.count(F.lit(1)).alias("corpus"), F.count("_trusted").alias("trusted")).collect()
-    corpus, target = [1] * BUCKETS, [1] * BUCKETS
+    corpus, target = [1] * BUCKETS, [0] * BUCKETS
     for row in counts:
         corpus[row["bucket"]] += row["corpus"]
-        target[row["bucket"]] += row["trusted"]
-    if sum(target) == BUCKETS:
-        return [0.0] * BUCKETS
-    shift = math.log(sum(corpus) / sum(target))
-    return [math.log(t / c) + shift for t, c in zip(target, corpus, strict=True)]
+        target[row["bucket"]] = row["trusted"]
+    all_corpus, all_target = sum(corpus), sum(target)
+    # the corpus is the prior of the trusted model, so few trusted documents bias no score
+    return [math.log((t * all_corpus / c + BUCKETS) / (all_target + BUCKETS)) for t, c in zip(target, corpus, strict=True)]
 
 
 def judge_quality(docs: DataFrame, ratio: list[float], id_col: str = "doc_id", text_col: str = "text",
@@ -99,7 +98,7 @@ def judge_quality(docs: DataFrame, ratio: list[float], id_col: str = "doc_id", t
     text = F.coalesce("_text", F.lit(""))
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratio)), ",").cast("array<double>")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\x09-\\x0D]"))
-    rows = with_word_hashes(docs.select(F.col(id_col), F.col(text_col).alias("_text")), "_text")
+    rows = with_repeated_words(with_word_hashes(docs.select(F.col(id_col), F.col(text_col).alias("_text")), "_text"))
     grams = F.size("_words") + F.size("_pairs")
     total = F.aggregate(F.concat("_words", "_pairs"), F.lit(0.0),
                         lambda sum_, gram: sum_ + F.get(table, F.pmod(gram, F.lit(len(ratio))).cast("int")))
@@ -108,7 +107,7 @@ def judge_quality(docs: DataFrame, ratio: list[float], id_col: str = "doc_id", t
         F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.get(F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long").alias("n_dup_lines"),
-        repeated_words("_words", "_pairs").alias("n_repeat_words"),
+        "n_repeat_words",
         (total / F.greatest(grams, F.lit(1))).alias("score"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
