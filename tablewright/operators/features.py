@@ -1,9 +1,9 @@
 """Feature engineering with separate fit and apply steps.
 
 Fitting returns small driver-side statistics (one row per column, or one
-entry per category, with the category count checked against a bound); the
-apply step folds them into column expressions, so held-out rows are scored
-with training statistics and the large table is never joined or shuffled.
+entry per category that becomes a column of its own), which the apply step
+folds into column expressions.  Frequency codes, of which a column may have
+any number, stay in a table that is joined by value.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-# Most categories a fitted encoder keeps per column.
+from tablewright.sources.sinks import sink_parquet, work_dir
+
+# Most categories of a column that becomes one indicator column per category.
 MAX_CATEGORIES = 100_000
 
 
@@ -113,68 +115,50 @@ def label_code_expr(c: str, categories: list) -> Column:
     return F.when(F.col(c).isNotNull() & (pos > 0), (pos - 1).cast("int"))
 
 
-def fit_frequency_index(df: DataFrame, cols: list[str],
-                        limit: int = MAX_CATEGORIES) -> dict[str, tuple[list, int]]:
-    """Per column: values in code order (descending count, ties ascending by
-    code point) and K, the number of categories.  All columns are counted in
-    one grouped pass; only the (bounded) category counts reach the driver."""
-    entries = [F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols]
-    long = df.select(F.explode(F.array(*entries)).alias("_kv")).select("_kv.c", "_kv.v") \
-             .where(F.col("v").isNotNull())
-    counts = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.limit(limit * len(cols) + 1).collect()
-    by_col: dict[str, list] = {c: [] for c in cols}
-    for r in rows:
-        by_col[r["c"]].append((r["v"], r["n"]))
-    fitted = {}
-    for c in cols:
-        if len(by_col[c]) > limit:
-            raise ValueError(f"column {c} has more than {limit} categories")
-        ordered = sorted(by_col[c], key=lambda t: (-t[1], t[0]))
-        fitted[c] = ([v for v, _ in ordered], len(ordered))
-    return fitted
-
-
-# Category lists up to this size are inlined as a literal map; larger ones
-# are joined as a broadcast table (a literal map that large is slow to compile).
-INLINE_CATEGORY_LIMIT = 256
-
-
-def frequency_code_expr(c: str, values: list, k: int) -> Column:
-    """Code of the value as an expression; NULL and unseen values get K.
-    Meant for short category lists (see ``apply_frequency_index``)."""
-    if not values:
-        return F.lit(k).cast("int")
-    mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-    return F.when(F.col(c).isNull(), F.lit(k)).otherwise(
-        F.coalesce(F.element_at(mapping, F.col(c)), F.lit(k))).cast("int")
-
-
-def apply_frequency_index(df: DataFrame, fitted: dict[str, tuple[list, int]],
+def fit_frequency_index(df: DataFrame, cols: list[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Codes of all values by descending count, ties ascending by code point:
+    a table of (column_name, value, code), and the number of values per column.
+
+    The counted values are sorted over all partitions and stored once; a
+    value's code is its place in its partition plus what earlier partitions
+    hold, so no task ranks a whole column and no value reaches the driver.
+    """
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
+    counts = df.select(F.explode(F.array(*entries)).alias("_kv")).select("_kv.*").where(F.col("value").isNotNull()) \
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    order = ["column_name", F.desc("n"), "value"]
+    # the id counts rows within a partition; its upper bits number the partitions
+    ordered = counts.repartitionByRange(*order).sortWithinPartitions(*order) \
+        .select("column_name", "value", F.monotonically_increasing_id().alias("at"))
+    path = work_dir(df.sparkSession, "category-codes")
+    sink_parquet(ordered, path)
+    placed = df.sparkSession.read.schema(ordered.schema).parquet(path).withColumn("part", F.shiftright("at", 33))
+    runs = placed.groupBy("column_name", "part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("column_name", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("start"))
+    codes = placed.join(starts, ["column_name", "part"]).select(
+        "column_name", "value", (F.col("at") + F.col("start")).cast("int").alias("code"))
+    sizes = {r["column_name"]: r["k"] for r in runs.groupBy("column_name").agg(F.sum("n").alias("k")).collect()}
+    return codes, {c: sizes.get(c, 0) for c in cols}
+
+
+def apply_frequency_index(df: DataFrame, codes: DataFrame, sizes: dict[str, int],
                           out_names: dict[str, str]) -> DataFrame:
-    """Add code columns: short category lists as expressions, long ones via a
-    broadcast join with the (value, code) table (its size is bounded by
-    ``MAX_CATEGORIES`` at fit time)."""
-    spark = df.sparkSession
+    """Add code columns by a join on the value; NULL and values not seen when
+    fitting get K, the number of values of the column."""
     out = df
-    for c, (values, k) in fitted.items():
-        name = out_names[c]
-        if len(values) <= INLINE_CATEGORY_LIMIT:
-            out = out.withColumn(name, frequency_code_expr(c, values, k))
-            continue
-        table = spark.createDataFrame([(v, i) for i, v in enumerate(values)], f"_fv string, _fc int")
-        out = out.join(F.broadcast(table), out[c].cast("string") == table["_fv"], "left") \
-                 .withColumn(name, F.coalesce(F.col("_fc"), F.lit(k)).cast("int")).drop("_fv", "_fc")
+    for c, name in out_names.items():
+        table = codes.where(F.col("column_name") == c).select(F.col("value").alias("_fv"), F.col("code").alias("_fc"))
+        out = out.join(table, F.col(c).cast("string") == F.col("_fv"), "left") \
+                 .withColumn(name, F.coalesce("_fc", F.lit(sizes[c])).cast("int")).drop("_fv", "_fc")
     return out
 
 
-def frequency_index(df: DataFrame, cols: list[str], out_suffix: str = "Index",
-                    limit: int = MAX_CATEGORIES) -> tuple[DataFrame, dict[str, int]]:
+def frequency_index(df: DataFrame, cols: list[str], out_suffix: str = "Index") -> tuple[DataFrame, dict[str, int]]:
     """Fit and apply ``<col>Index`` codes by descending frequency.  Returns
     (frame, K per column)."""
-    fitted = fit_frequency_index(df, cols, limit)
-    out = apply_frequency_index(df, fitted, {c: f"{c}{out_suffix}" for c in cols})
-    return out, {c: k for c, (_, k) in fitted.items()}
+    codes, sizes = fit_frequency_index(df, cols)
+    return apply_frequency_index(df, codes, sizes, {c: f"{c}{out_suffix}" for c in cols}), sizes
 
 
 def mode_of_frequency_codes(k: int) -> int:

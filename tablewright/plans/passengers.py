@@ -108,13 +108,13 @@ def titanic_forest(spark: SparkSession, tables_dir: str, seed: int = 7576, folds
     p = p.withColumn("split", weighted_split_label({"test": 0.2, "train": 0.8}, seed, [KEY]))
     train = p.where(F.col("split") == "train")
     strings, numbers = string_features(p), numeric_features(p)
-    coded = fe.fit_frequency_index(train, strings)
-    modes = {c: fe.mode_of_frequency_codes(coded[c][1]) for c in strings}
+    codes, ks = fe.fit_frequency_index(train, strings)
+    modes = {c: fe.mode_of_frequency_codes(ks[c]) for c in strings}
     means = fe.fit_means(train, numbers)
 
     def build(df: DataFrame) -> DataFrame:
-        coded_df = fe.apply_frequency_index(df, coded, {c: f"_{c}Code" for c in strings})
-        idx = {f"Imputed{c}Index": F.when(F.col(f"_{c}Code") == coded[c][1], F.lit(modes[c]))
+        coded_df = fe.apply_frequency_index(df, codes, ks, {c: f"_{c}Code" for c in strings})
+        idx = {f"Imputed{c}Index": F.when(F.col(f"_{c}Code") == ks[c], F.lit(modes[c]))
                .otherwise(F.col(f"_{c}Code")).cast("double") for c in strings}
         imp = fe.impute_mean_exprs(coded_df, means)
         out = coded_df.select(KEY, F.col(LABEL).cast("double").alias("label"), "split",

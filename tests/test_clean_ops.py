@@ -84,9 +84,9 @@ def test_heart_presets_on_odd_values(spark):
     assert pd_[8].num is None and pd_[1].smoke == -9.0 and pd_[1].num == 2.0
 
 
-def test_frequency_codes_mode_is_zero_and_long_lists_join(spark):
+def test_frequency_codes_of_many_values(spark):
     from tablewright.operators import features as fe
-    # made-up category column: 300 distinct values (joined, not inlined), ties and NULLs
+    # made-up category column: 300 distinct values, ties and NULLs
     rows = [(i, f"t{i % 300:03d}" if i % 7 else None) for i in range(2000)]
     df = spark.createDataFrame(rows, "id int, t string")
     coded, ks = fe.frequency_index(df, ["t"])
