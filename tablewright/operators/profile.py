@@ -86,11 +86,11 @@ def describe_numeric(df: DataFrame, cols: list[str], buckets: int | None = None)
         "min", "q25", "q50", "q75", "max")
 
 
-def value_frequencies(df: DataFrame, cols: list[str]) -> DataFrame:
+def value_frequencies(df: DataFrame, cols: list[str], cast: str = "double") -> DataFrame:
     """Count and share of each non-missing value; missing values get no row
     but stay in the denominator (all rows).  One grouped pass: the NULL
     group's count completes each column's total."""
-    long = to_long(df, [], cols)
+    long = to_long(df, [], cols, cast=cast)
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
     counts = counts.withColumn("_rows", F.sum("count").over(Window.partitionBy("column_name")))
     return counts.where(F.col("value").isNotNull()).select(

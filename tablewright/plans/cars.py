@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tablewright.functions.numeric import round_half_even
-from tablewright.operators.clean import dedupe_keep_first
+from tablewright.operators.clean import dedupe_keep_first, drop_missing
+from tablewright.operators.models import predict_out_of_fold, with_folds
 from tablewright.operators.profile import table_shape
 from tablewright.sources.filebodies import parse_csv_bodies, parse_json_lines_bodies, parse_xml_bodies
-from tablewright.sources.sinks import work_dir
+from tablewright.sources.sinks import sink_parquet, work_dir
 from tablewright.sources.stages import StageStore
 from tablewright.sources.tables import read_table
 
@@ -83,3 +86,31 @@ def multiformat_etl(spark: SparkSession, tables_dir: str, root: str) -> DataFram
 
 def car_multiformat_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multiformat_etl(spark, tables_dir, work_dir(spark, "car_multiformat_etl"))
+
+
+PRIOR_LISTINGS = 10
+
+
+def price_valuation_job(files: DataFrame, out_dir: str, folds: int = 5, seed: int = 29) -> DataFrame:
+    """A fair price for every complete listing from its model, year and fuel.
+
+    A ridge regression is fitted for each fold on the others; equal listings
+    share a fold, so none is priced by a model that saw it.  Models and fuels
+    are hashed features: an unknown one adds nothing to the price, and a rare
+    one is drawn to the average as if by ``PRIOR_LISTINGS`` more listings.
+    """
+    listings = with_rounded_price(parse_listings(files)).withColumn("listing_no", F.col("_pos") + 1)
+    complete = drop_missing(listings.select("file_name", "listing_no", *LISTING_COLUMNS), LISTING_COLUMNS)
+    sink_parquet(with_folds(complete, folds, seed, LISTING_COLUMNS, None), f"{out_dir}/listings")
+    rows = files.sparkSession.read.parquet(f"{out_dir}/listings")
+    n, spread = rows.agg(F.count(F.lit(1)), F.stddev("price")).first()
+    # the estimator divides its penalty by the spread of the prices
+    penalty = PRIOR_LISTINGS * (spread or 0.0) / max(n, 1)
+    stages = [FeatureHasher(inputCols=["car_model", "year_of_manufacture", "fuel"], outputCol="features", numFeatures=1 << 16),
+              LinearRegression(labelCol="price", regParam=penalty, standardization=False, solver="l-bfgs", maxIter=50)]
+    return predict_out_of_fold(rows, stages, folds).select(
+        "file_name", "listing_no", "car_model", "year_of_manufacture", "fuel", "price", F.col("prediction").alias("predicted_price"))
+
+
+def car_price_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_valuation_job(car_files(spark, tables_dir), work_dir(spark, "car_price_valuation"))

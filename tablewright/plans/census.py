@@ -5,13 +5,16 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablewright.plans.reference_sql import is_nan_sql
 from tablewright.operators.clean import drop_missing, floats_to_int, trim_strings
 from tablewright.operators.joins import join_full_outer
-from tablewright.operators.profile import group_mean, missing_profile
-from tablewright.sources.sinks import sink_csv, work_dir
+from tablewright.operators.models import predict_out_of_fold, with_folds
+from tablewright.operators.profile import group_mean, missing_profile, value_frequencies
+from tablewright.sources.sinks import sink_csv, sink_parquet, work_dir
 from tablewright.sources.tables import read_table
 
 CENSUS_COLUMNS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status",
@@ -123,3 +126,54 @@ SELECT c.*, {", ".join(f"c.{a}::BIGINT * c.{b}::BIGINT AS {a}_x_{b}"
        m.marital_status_statistics, m.male, m.female
 FROM c FULL OUTER JOIN marital_stats m ON c.marital_status = m.marital_status_statistics
 """
+
+
+def census_value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of every value of the string columns, outer spaces
+    trimmed.  '?' is a value; NULL has no row but counts in the total."""
+    people = read_table(spark, tables_dir, "census_people", STRING_COLUMNS)
+    return value_frequencies(trim_strings(people), STRING_COLUMNS, "string")
+
+
+CENSUS_VALUE_FREQUENCIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, trim({c}, ' ') AS value, count(*) AS count, "
+    f"count(*) / (SELECT count(*) FROM census_people) AS share FROM census_people "
+    f"WHERE {c} IS NOT NULL GROUP BY ALL" for c in STRING_COLUMNS)
+
+
+AUDITED_COLUMNS = ["sex", "race", "marital_status"]
+
+
+def labelled_people(people: DataFrame) -> DataFrame:
+    """Complete rows with ``label``, 1 for an income above 50K, in place of
+    ``income``; rows with another income text are left out."""
+    trimmed = people.withColumns({c: F.btrim(F.col(c), F.lit(" \t")) for c in STRING_COLUMNS})
+    label = F.when(F.col("income").isin(">50K", ">50K."), 1).when(F.col("income").isin("<=50K", "<=50K."), 0)
+    return drop_missing(trimmed).withColumn("label", label.cast("double")).where("label is not null")
+
+
+def audit_rates(scored: DataFrame, columns: list[str]) -> DataFrame:
+    """Per value of each column: people, actual and predicted share of label
+    1, and the true and false positive rate (NULL without rows of that label)."""
+    groups = F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in columns]))
+    return scored.select("label", "prediction", groups.alias("_g")).groupBy("_g.attribute", "_g.value").agg(
+        F.count(F.lit(1)).alias("people"), F.avg("label").alias("actual_share"), F.avg("prediction").alias("predicted_share"),
+        F.avg(F.when(F.col("label") == 1, F.col("prediction"))).alias("true_positive_rate"),
+        F.avg(F.when(F.col("label") == 0, F.col("prediction"))).alias("false_positive_rate"))
+
+
+def income_bias_job(people: DataFrame, out_dir: str, folds: int = 5, seed: int = 17) -> DataFrame:
+    """Predicts high income by logistic regression, for each person by a model
+    that saw neither the person nor an identical row, and compares its errors
+    across groups.  Text features are hashed, so new values need no refit."""
+    features = [c for c in CENSUS_COLUMNS if c != "income"]
+    keyed = with_folds(labelled_people(people), folds, seed, CENSUS_COLUMNS, None)
+    sink_parquet(keyed.drop("income"), f"{out_dir}/people")
+    rows = people.sparkSession.read.parquet(f"{out_dir}/people")
+    stages = [FeatureHasher(inputCols=features, outputCol="features", numFeatures=1 << 12),
+              LogisticRegression(regParam=1e-3, maxIter=50)]
+    return audit_rates(predict_out_of_fold(rows, stages, folds), AUDITED_COLUMNS)
+
+
+def census_income_bias_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return income_bias_job(census(spark, tables_dir), work_dir(spark, "census_income_bias_audit"))

@@ -14,7 +14,7 @@ from tablewright.operators.profile import box_stats_long, describe_numeric, grou
 from tablewright.operators.quantiles import approx_quantiles
 from tablewright.operators.sampling import bernoulli_sample, flag_smallest
 from tablewright.sources.sinks import sink_csv, sink_csv_single_file, work_dir
-from tablewright.sources.tables import read_table, read_table
+from tablewright.sources.tables import read_table
 
 CAUSES = {
     "CarrierDelay": "carrier_delay",
@@ -208,3 +208,27 @@ def flight_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         complete = complete.where(F.col(c).isNotNull())
     shares = group_share(one_per_flight(complete), "Reporting_Airline", CAUSES, CAUSE_PCT)
     return box.join(shares, "Reporting_Airline", "full")
+
+
+def flight_monthly_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, cancellations and mean arrival delay per airline and month: as
+    first published, from records loaded by the end of the next month, and
+    with all records that came later."""
+    flights = one_per_flight(_flights(spark, tables_dir, ["Year", "Month", "Reporting_Airline", "LoadedAt", "Cancelled", "ArrDelay"]))
+    published = F.add_months(F.make_date("Year", "Month", F.lit(1)), 2)
+    first, cancelled = F.col("LoadedAt") < published, F.col("Cancelled") == 1
+    return flights.groupBy("Year", "Month", "Reporting_Airline").agg(
+        F.count_if(first).alias("flights_first"), F.count(F.lit(1)).alias("flights_final"),
+        F.count_if(first & cancelled).alias("cancelled_first"), F.count_if(cancelled).alias("cancelled_final"),
+        F.avg(F.when(first, F.col("ArrDelay"))).alias("arr_delay_first"), F.avg("ArrDelay").alias("arr_delay_final"))
+
+
+MONTHLY_RESTATEMENT_SQL = """
+WITH f AS (SELECT DISTINCT ON (FlightId) *,
+                  LoadedAt < make_date(Year, Month, 1) + INTERVAL 2 MONTH AS early FROM flight_delays)
+SELECT Year, Month, Reporting_Airline, count(*) FILTER (WHERE early) AS flights_first, count(*) AS flights_final,
+       count(*) FILTER (WHERE early AND Cancelled = 1) AS cancelled_first,
+       count(*) FILTER (WHERE Cancelled = 1) AS cancelled_final,
+       avg(ArrDelay) FILTER (WHERE early) AS arr_delay_first, avg(ArrDelay) AS arr_delay_final
+FROM f GROUP BY Year, Month, Reporting_Airline
+"""

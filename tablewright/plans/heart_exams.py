@@ -11,16 +11,19 @@ import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.operators import features as fe
 from tablewright.operators.clean import drop_missing, nan_to_null_all, one_per_key
 from tablewright.operators.metrics import accuracy, classification_report, confusion_matrix, roc_auc
 from tablewright.operators.profile import (box_stats, crosstab_percent, group_profile, histogram,
                                            to_long, value_frequencies)
-from tablewright.operators.quantiles import DEFAULT_BUCKETS, SINGLE_RANGE_LIMIT, exact_quantiles, quantiles_wide
+from tablewright.operators.quantiles import RANGE_VALUES, exact_quantiles, quantiles_wide
 from tablewright.operators.sampling import stratified_folds, stratified_split
 from tablewright.plans.reference_sql import nan_as_null_sql
+from tablewright.sources.files import scan_mixed_folder
 from tablewright.sources.sinks import sink_parquet, work_dir
+from tablewright.sources.stages import StageStore
 from tablewright.sources.tables import read_table
 
 NUMERIC = ["age", "trestbps", "chol", "thalach", "oldpeak", "ca"]
@@ -231,7 +234,7 @@ def iqr_filter_sequential(df: DataFrame, cols: list[str], k: float = 1.5) -> Dat
     distinct = base.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
     current = base
     for c in cols:
-        buckets = 1 if distinct[c] <= SINGLE_RANGE_LIMIT else DEFAULT_BUCKETS
+        buckets = 1 + distinct[c] // RANGE_VALUES
         q = quantiles_wide(exact_quantiles(current.select(F.lit(1).alias("_g"), c), ["_g"], c, [0.25, 0.75],
                                            buckets), ["_g"], [0.25, 0.75], ["q1", "q3"]).first()
         if q is None:
@@ -351,3 +354,13 @@ def heart_stratified_folds(spark: SparkSession, tables_dir: str, seed: int = 42)
     """Five folds whose per-class sizes differ by at most one."""
     return stratified_folds(labelled_exams(spark, tables_dir), "label", 5, seed, ["exam_id"]) \
         .select("exam_id", "label", "fold")
+
+
+def load_exam_folder(spark: SparkSession, folder: str, schema: StructType, root: str) -> DataFrame:
+    """All exams in a folder of CSV, JSON-lines and XML files, matched by
+    column name, in one table under ``root`` that replaces the last load.
+    What a file lacks, and NaN, is NULL."""
+    store = StageStore(spark, root)
+    found = scan_mixed_folder(spark, folder, schema)
+    store.write("heart_exams_combined", nan_to_null_all(found.select(*schema.names)))
+    return store.read("heart_exams_combined")

@@ -19,12 +19,13 @@ def test_mixed_folder_aligns_by_name(spark, tmp_out):
     folder = os.path.join(tmp_out, "cars")
     # made-up listing files in three formats
     _write(folder, "a.csv", b'fuel,car_model,price\nPetrol,"A, B",1.5\n,C,\n')
+    _write(folder, "a 2.csv", b'car_model,fuel,year_of_manufacture\n"G ""x"", y",CNG,1999\n')
     _write(folder, "b.json", b'{"car_model": "D", "year_of_manufacture": 2001}\n')
     _write(folder, "c.xml", b"<root><row><car_model>E &amp; F</car_model><price>2</price></row></root>")
     out = fs.scan_mixed_folder(spark, folder, LISTING_SCHEMA)
-    got = sorted((r.format_rank, r.file_name, r.car_model, r.year_of_manufacture, r.price, r.fuel)
+    got = sorted((r.format_rank, r.file_name.replace("%20", " "), r.car_model, r.year_of_manufacture, r.price, r.fuel)
                  for r in out.collect())
-    assert got == [(0, "a.csv", "A, B", None, 1.5, "Petrol"), (0, "a.csv", "C", None, None, None),
+    assert got == [(0, "a 2.csv", 'G "x", y', 1999, None, "CNG"), (0, "a.csv", "A, B", None, 1.5, "Petrol"), (0, "a.csv", "C", None, None, None),
                    (1, "b.json", "D", 2001, None, None), (2, "c.xml", "E & F", None, 2.0, None)]
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_full_outer, range_lookup_expr
+from tablewright.operators.joins import join_full_outer, with_range_lookup
 from tablewright.operators.metrics import (champion_challenger, classification_report, confusion_matrix,
                                            ordered_priority, roc_auc, select_best)
 from tablewright.operators.outliers import zscore_filter_sequential
@@ -75,9 +75,16 @@ def test_full_outer_join_small_dimension(spark):
 def test_range_lookup_first_match(spark):
     lookup = spark.createDataFrame([(1, 18, 24, 0.1), (2, 35, 44, 0.2), (3, 40, 49, 0.3), (4, None, None, 0.9)],
                                    "ord int, lo int, hi int, rate double")
-    people = spark.createDataFrame([(20.0,), (42.0,), (44.5,), (10.0,), (None,)], "age double")
-    got = [r[0] for r in people.select(range_lookup_expr("age", lookup, "lo", "hi", "ord", "rate")).collect()]
-    assert got == [0.1, 0.2, 0.3, None, None]
+    people = spark.createDataFrame([(1, 20.0), (2, 42.0), (3, 44.5), (4, 10.0), (5, None), (6, 42.0)], "id int, age double")
+    got = with_range_lookup(people, "age", lookup, "lo", "hi", "ord", "rate", "found")
+    assert got.columns == ["id", "age", "found"]
+    assert [r.found for r in got.orderBy("id").collect()] == [0.1, 0.2, 0.3, None, None, 0.2]
+
+
+def test_range_lookup_takes_many_ranges(spark):
+    lookup = spark.range(3000).selectExpr("id as ord", "id * 2 as lo", "id * 2 + 1 as hi", "id as rate")
+    got = with_range_lookup(spark.range(0, 6000, 7), "id", lookup, "lo", "hi", "ord", "rate", "found")
+    assert got.where("found = id div 2").count() == got.count() == 858
 
 
 def test_sequential_filters_match_brute_force(spark):

@@ -18,6 +18,8 @@ CASES = [
     (census.census_age_30_to_50, census.CENSUS_AGE_30_TO_50_SQL),
     (census.census_marital_gain_bias, census.CENSUS_MARITAL_GAIN_BIAS_SQL),
     (census.census_enrichment, census.CENSUS_ENRICHMENT_SQL),
+    (census.census_value_frequencies, census.CENSUS_VALUE_FREQUENCIES_SQL),
+    (flights.flight_monthly_restatement, flights.MONTHLY_RESTATEMENT_SQL),
     (heart_exams.heart_exact_quantiles, heart_exams.HEART_EXACT_QUANTILES_SQL),
     (heart_exams.heart_value_frequencies, heart_exams.HEART_VALUE_FREQUENCIES_SQL),
     (heart_exams.heart_crosstab_percent, heart_exams.HEART_CROSSTAB_PERCENT_SQL),
