@@ -8,6 +8,7 @@ factors become sampling probabilities of documents.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -17,7 +18,7 @@ from tablewright.sources.tables import read_table
 
 OTHER = "other"
 SOURCE_CAP = 0.2  # most tokens that one source may give
-KEPT_SHARE = 0.75  # of all tokens
+TOLERANCE = 0.01  # of all kept tokens, by which a class may miss its target
 LANGUAGES = {"en": 0.6, "de": 0.15, "fr": 0.14, "es": 0.11}
 TOPICS = {"legal": 0.015, "contact": 0.035, OTHER: 0.95}
 # The first pattern found names the topic of a text.
@@ -76,9 +77,55 @@ def keep_probabilities(mass: dict[tuple, float], factors: dict[tuple, float], sh
     return whole
 
 
-def mix_documents(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topics: dict[str, float] = TOPICS,
-                  source_cap: float = SOURCE_CAP, kept_share: float = KEPT_SHARE, topic: Callable[[Column], Column] = topic_of, id_col: str = "doc_id",
-                  seed: int = 23, tokens: Callable[[Column], Column] = lambda text: F.size(word_array(text))) -> DataFrame:
+def class_shares(mass: dict[tuple, float], factors: dict[tuple, float]) -> dict[tuple[int, str], float]:
+    """Share of each (dimension, class) once every cell is scaled by its factor."""
+    total, sums = sum(mass[c] * f for c, f in factors.items()), {}
+    for cell, factor in factors.items():
+        for at in enumerate(cell):
+            sums[at] = sums.get(at, 0.0) + mass[cell] * factor / total
+    return sums
+
+
+def widest_mixture(mass: dict[tuple, float], factors: dict[tuple, float], most: float = 1.0,
+                   tolerance: float = TOLERANCE) -> dict[tuple, float]:
+    """Probabilities that keep as many tokens as the fitted shares allow, and
+    at most the share ``most`` of them.
+
+    Cells may only run short where no class misses its fitted share by more
+    than ``tolerance``, so that cells too small to matter do not set the scale.
+    """
+    if not factors:
+        return {}
+    fitted = class_shares(mass, factors)
+    # with this share the scarcest cell is just kept whole and all shares are exact
+    exact = sum(mass[c] * f for c, f in factors.items()) / max(factors.values()) / sum(mass.values())
+    steps = 1000
+    for k in range(steps if exact < most else 0):
+        chances = keep_probabilities(mass, factors, most * (exact / most) ** (k / steps))
+        reached = class_shares(mass, chances)
+        if all(abs(reached[at] - share) <= tolerance for at, share in fitted.items()):
+            return chances
+    return keep_probabilities(mass, factors, min(exact, most))
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """``documents`` that stay, and for each class (dimension, class, target
+    share, share that the probabilities reach); absent classes reach 0."""
+
+    documents: DataFrame
+    shares: list[tuple[str, str, float, float]]
+
+
+def mix_documents(docs: DataFrame, **options) -> DataFrame:
+    """The documents of ``mixture``."""
+    return mixture(docs, **options).documents
+
+
+def mixture(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topics: dict[str, float] = TOPICS,
+            source_cap: float = SOURCE_CAP, kept_share: float = 1.0, tolerance: float = TOLERANCE,
+            topic: Callable[[Column], Column] = topic_of, id_col: str = "doc_id", seed: int = 23,
+            tokens: Callable[[Column], Column] = lambda text: F.size(word_array(text))) -> Mixture:
     """A sample of a documents table whose token shares follow the targets.
 
     Sources above ``source_cap`` are cut to it and all others share the rest.
@@ -86,8 +133,10 @@ def mix_documents(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topi
     class, ``other``; where that has no target it keeps its present share.
     A document stays with a probability in proportion to the factor of its
     classes, decided by a hash of its id, so repeated rows stay or go together.
-    About ``kept_share`` of all tokens stay; no document is repeated, so
-    classes short of tokens are kept whole and may miss their targets.  Texts
+    No document is repeated, so the scarcest class decides how much stays: as
+    many tokens as keep every class within ``tolerance`` of its target, and at
+    most ``kept_share`` of all.  Only targets that contradict each other or
+    the classes present are missed by more; ``shares`` shows it.  Texts
     without tokens count one.  Adds ``keep_probability``.
     """
     dim = {"_source": F.coalesce("source", F.lit("")), "_lang": F.coalesce("lang", F.lit("")), "_topic": F.coalesce(topic(F.col("text")), F.lit(OTHER))}
@@ -98,7 +147,7 @@ def mix_documents(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topi
     total = groups.agg(F.sum("_n")).first()[0]
     if not total:
         groups.unpersist()
-        return docs.withColumn("keep_probability", F.lit(1.0))
+        return Mixture(docs.withColumn("keep_probability", F.lit(1.0)), [])
     # at most 1 / source_cap sources can lie above the cap
     large = [r["_source"] for r in groups.groupBy("_source").agg(F.sum("_n").alias("n")).where(F.col("n") > source_cap * total).collect()]
     # a mark that no source name has, as a source may be called "other"
@@ -111,15 +160,23 @@ def mix_documents(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topi
         if OTHER not in goals[k]:
             share = sum(n for cell, n in cells.items() if cell[k] == OTHER) / total
             goals[k] = {value: goal * (1 - share) for value, goal in goals[k].items()} | {OTHER: share}
-    chances = keep_probabilities(cells, fit_factors(cells, goals), kept_share)
+    chances = widest_mixture(cells, fit_factors(cells, goals), kept_share, tolerance)
+    reached = class_shares(cells, chances)
+    shares = [(name, value.removeprefix("="), float(goal), reached.get((k, value), 0.0))
+              for k, name in enumerate(("source", "lang", "topic")) for value, goal in goals[k].items() if goal > 0]
     table = docs.sparkSession.createDataFrame(
         [(*cell, chance) for cell, chance in chances.items()], "_c string, _l string, _t string, keep_probability double")
     named = docs.withColumns({n: c for n, c in dim.items()}).withColumns(
         {"_c": source_class(), "_l": known("_lang", languages), "_t": known("_topic", topics)}).drop(*dim)
-    return named.join(F.broadcast(table), ["_c", "_l", "_t"]).where(
+    kept = named.join(F.broadcast(table), ["_c", "_l", "_t"]).where(
         uniform(seed, id_col) < F.col("keep_probability")).select(*docs.columns, "keep_probability")
+    return Mixture(kept, shares)
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents that the default mixture keeps, without their texts."""
-    return mix_documents(read_table(spark, tables_dir, "documents")).drop("text")
+    """The documents that the default mixture keeps, without their texts, each
+    with the target and reached ``shares`` of all classes."""
+    mixed = mixture(read_table(spark, tables_dir, "documents"))
+    shares = [F.struct(*[F.lit(x).alias(n) for n, x in zip(("dimension", "class", "target", "reached"), row)]) for row in mixed.shares]
+    kind = "array<struct<dimension: string, class: string, target: double, reached: double>>"
+    return mixed.documents.drop("text").withColumn("shares", F.array(*shares).cast(kind))

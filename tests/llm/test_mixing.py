@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.mixing import fit_factors, keep_probabilities, mix_documents
+from tablewright.llm.mixing import fit_factors, keep_probabilities, mix_documents, mixture
 
 
 def test_fitted_shares_match_all_targets():
@@ -35,3 +35,16 @@ def test_scarce_classes_are_kept_whole():
     mass = {("a",): 1.0, ("b",): 99.0}
     chances = keep_probabilities(mass, fit_factors(mass, [{"a": 0.5, "b": 0.5}]), 0.6)
     assert chances == {("a",): 1.0, ("b",): pytest.approx(59 / 99)}
+
+
+def test_skewed_tables_meet_the_targets(spark):
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.lit("one two three").alias("text"),
+        F.when(F.col("id") % 100 < 90, "en").when(F.col("id") % 100 < 99, "de").otherwise(F.when(F.col("id") < 300, "fr").otherwise("de")).alias("lang"),
+        F.when(F.col("id") % 7 < 4, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 50)).alias("source"))
+    mixed = mixture(docs, languages={"en": 0.6, "de": 0.395, "fr": 0.005}, topics={"other": 1.0})
+    assert {(d, c) for d, c, _, _ in mixed.shares} == {("source", "hot"), ("source", "other"), ("lang", "en"), ("lang", "de"), ("lang", "fr"), ("topic", "other")}
+    assert all(reached == pytest.approx(target, abs=0.0101) for _, _, target, reached in mixed.shares)
+    shares = mixed.documents.agg(F.avg((F.col("source") == "hot").cast("int")), F.avg((F.col("lang") == "en").cast("int")), F.count("*")).first()
+    assert shares[0] == pytest.approx(0.2, abs=0.04) and shares[1] == pytest.approx(0.6, abs=0.04)
+    assert shares[2] > 1500  # the three French documents do not set the scale
