@@ -4,31 +4,11 @@ except the final handful of numbers."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window, functions as F
-
-
-def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], buckets: int = 64) -> DataFrame:
-    """Add ``<c>_before``: the sum of ``c`` over rows with a smaller
-    ``order_col`` (``order_col`` unique per row, e.g. after grouping).
-
-    Rows are cut into ranges at approximate split points, range totals are
-    accumulated in a tiny table and each range is scanned in its own task, so
-    no single task sees every row."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    splits = df.agg(F.percentile_approx(order_col, [i / buckets for i in range(1, buckets)],
-                                        10 * buckets).alias("_ps_splits"))
-    b = df.crossJoin(splits).withColumn(
-        "_ps_b", F.size(F.filter("_ps_splits", lambda s: s < F.col(order_col)))).drop("_ps_splits")
-    totals = b.groupBy("_ps_b").agg(*[F.sum(c).alias(f"_ps_t_{c}") for c in sum_cols])
-    wt = Window.orderBy("_ps_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("_ps_b", *[F.coalesce(F.sum(f"_ps_t_{c}").over(wt), F.lit(0))
-                                      .alias(f"_ps_s_{c}") for c in sum_cols])
-    wi = Window.partitionBy("_ps_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    inner = b.select("*", *[F.coalesce(F.sum(c).over(wi), F.lit(0)).alias(f"_ps_i_{c}") for c in sum_cols])
-    out = inner.join(totals, "_ps_b")
-    return out.select(*df.columns, *[(F.col(f"_ps_s_{c}") + F.col(f"_ps_i_{c}")).alias(f"{c}_before")
-                                     for c in sum_cols])
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, functions as F
+
+from tablewright.operators.ranking import running_sums
 
 
 def accuracy(df: DataFrame, label: str, pred: str) -> DataFrame:
@@ -86,18 +66,19 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     return classes.unionByName(acc).unionByName(macro).unionByName(weighted)
 
 
-def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact ROC AUC: P(score of a random positive > a random negative),
-    ties counting one half.  n_pos, n_neg, auc (NULL if a class is empty).
+    ties counting one half.  n_pos, n_neg, auc (NULL if a class is empty),
+    one row per group, or a single one without ``group_cols``.
 
-    Works on per-score class counts with distributed prefix sums."""
-    counts = df.groupBy(F.col(score).cast("double").alias("_score")).agg(
+    Works on class counts per score with running sums over ranges of them."""
+    counts = df.groupBy(*group_cols, F.col(score).cast("double").alias("_score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    withneg = prefix_sums(counts, "_score", ["neg"])
-    agg = withneg.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-                      F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("_num"))
+    agg = running_sums(counts, ["_score"], ["neg"], group_cols).groupBy(*group_cols).agg(
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
+        F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("_num"))
     return agg.select(
-        F.col("n_pos").cast("long").alias("n_pos"), F.col("n_neg").cast("long").alias("n_neg"),
+        *group_cols, F.col("n_pos").cast("long").alias("n_pos"), F.col("n_neg").cast("long").alias("n_neg"),
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
