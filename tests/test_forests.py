@@ -22,8 +22,9 @@ def fitted(rows, trees, depth, subset="all", seed=5):
 
 def test_whole_forest_predicts_as_the_model_does(spark, rows):
     model = fitted(rows, 7, 12, "2")
-    ours = forest_scores(rows, forest_nodes(spark, model), ["a", "b", "c"], "label", [(7, 12)]).toPandas()
-    theirs = model.transform(ml.assembler(["a", "b", "c"]).transform(rows)).select(
+    vectors = ml.assembler(["a", "b", "c"]).transform(rows)
+    ours = forest_scores(vectors, forest_nodes(spark, model), [(7, 12)]).toPandas()
+    theirs = model.transform(vectors).select(
         F.col("label"), ml.positive_probability(rows, "rawPrediction").alias("score"), "prediction").toPandas()
     for column in theirs:
         assert (ours[column].to_numpy() == theirs[column].to_numpy()).all()
@@ -31,12 +32,11 @@ def test_whole_forest_predicts_as_the_model_does(spark, rows):
 
 def test_a_cut_tree_is_the_tree_fitted_to_that_depth(spark, rows):
     # one tree on all features draws nothing that depends on the depth
-    deep = forest_nodes(spark, fitted(rows, 1, 14))
+    deep, vectors = forest_nodes(spark, fitted(rows, 1, 14)), ml.assembler(["a", "b", "c"]).transform(rows)
     for depth in (0, 1, 3, 6):
         shallow = forest_nodes(spark, fitted(rows, 1, depth))
-        settings = ["a", "b", "c"], "label"
-        cut = forest_scores(rows, deep, *settings, [(1, depth)]).toPandas()
-        assert cut.equals(forest_scores(rows, shallow, *settings, [(1, depth)]).toPandas())
+        cut = forest_scores(vectors, deep, [(1, depth)]).toPandas()
+        assert cut.equals(forest_scores(vectors, shallow, [(1, depth)]).toPandas())
 
 
 @pytest.mark.parametrize("metric", ["auc", "accuracy"])
