@@ -82,6 +82,11 @@ def sink_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).text(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run."""
     fs, jpath, _ = _hadoop_fs(spark, path)
