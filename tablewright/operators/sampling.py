@@ -2,27 +2,25 @@
 
 Each row's draw is a hash of the seed and the row's key, so results do not
 depend on partitioning and survive task retries.  Exact-size selections
-("the k rows with the smallest draw") avoid a global sort: rows are bucketed
-by the top bits of their draw, bucket sizes are summed in a tiny table, and
-only the single boundary bucket of each group is ranked row by row.
+("the k rows with the smallest draw") need neither a sort nor a join: the draw
+at which to cut is found digit by digit from counts, and then every row is
+judged by its own draw.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tablewright.functions.hashing import key_hash, uniform
 
-_H = "_s_hash"
-_B = "_s_bucket"
-
-
-def _with_draw(df: DataFrame, seed: int, key_cols: list[str], bucket_bits: int) -> DataFrame:
-    h = F.shiftrightunsigned(key_hash(seed, *key_cols), 1)  # 63-bit, non-negative
-    return df.withColumn(_H, h).withColumn(_B, F.shiftrightunsigned(F.col(_H), 63 - bucket_bits))
+DRAW_BITS = 63
+DIGIT_BITS = 12  # draws are narrowed by this many bits a pass, each counting 4096 values per group
+FEW_DRAWS = 50_000  # so many draws are fetched instead of being narrowed further
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[str]) -> DataFrame:
@@ -45,75 +43,95 @@ def weighted_split_label(weights: dict[str, float], seed: int, key_cols: list[st
     return expr
 
 
+def _in_group(group_cols: list[str], group: tuple) -> Column:
+    return reduce(Column.__and__, (F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(group_cols, group, strict=True)), F.lit(True))
+
+
+def _cut_draws(draws: DataFrame, g: list[str], ranks: Callable[[dict], dict]) -> dict[tuple, list[tuple[int, int]]]:
+    """For each group and wanted rank the draw to cut at, and how many rows
+    with just this draw still belong before the cut."""
+    def counted(rows: DataFrame, shift: int) -> dict[tuple, list[tuple[int, int]]]:
+        out = defaultdict(list)
+        digit = F.shiftrightunsigned("_draw", shift).alias("_digit")
+        for row in rows.groupBy(*g, digit).agg(F.count(F.lit(1)).alias("_n")).collect():
+            out[tuple(row[c] for c in g)].append((row["_digit"], row["_n"]))
+        return {group: sorted(counts) for group, counts in out.items()}
+
+    shift = DRAW_BITS - DIGIT_BITS
+    counts = counted(draws, shift)
+    wanted = ranks({group: sum(n for _, n in found) for group, found in counts.items()})
+    cuts = {group: [None] * len(wanted.get(group, ())) for group in counts}
+    # what is still open: rank within the rows that share the first digits
+    open_ = {(group, place): (rank, 0) for group in counts for place, rank in enumerate(wanted.get(group, ()))}
+    parent = lambda digit, old: digit >> (old - shift)
+    before = DRAW_BITS
+    while open_:
+        narrower, rows_left = {}, {}
+        for (group, place), (rank, prefix) in open_.items():
+            for digit, n in counts[group]:
+                if before < DRAW_BITS and parent(digit, before) != prefix:
+                    continue
+                if rank < n:
+                    if shift == 0 or rank == 0:
+                        cuts[group][place] = (digit << shift, rank)
+                    else:
+                        narrower[group, place] = (rank, digit)
+                        rows_left[group, digit] = n
+                    break
+                rank -= n
+            else:
+                cuts[group][place] = (1 << DRAW_BITS, 0)  # after the last row
+        open_, before = narrower, shift
+        if open_:
+            inside = reduce(Column.__or__, (_in_group(g, group) & (F.shiftrightunsigned("_draw", before) == digit) for group, digit in rows_left))
+            shift = 0 if sum(rows_left.values()) <= FEW_DRAWS else max(before - DIGIT_BITS, 0)
+            counts = counted(draws.where(inside), shift)
+    return cuts
+
+
+def part_by_draw(df: DataFrame, seed: int, key_cols: list[str], ranks: Callable[[dict], dict],
+                 group_cols: list[str] | None = None, part_col: str = "part") -> DataFrame:
+    """Cut every group at exact ranks of its rows' draws.
+
+    ``ranks`` maps ``{group tuple: size}`` to ``{group tuple: ascending
+    ranks}``; rows below the first rank get part 0, those below the second
+    part 1, and so on.  NULL is a group like any other.  Groups are few, such
+    as classes: each becomes a branch of one expression.  Copies of a key that
+    lie across a cut are told apart by the key columns, then at random.
+    """
+    g = list(group_cols or [])
+    draw = F.shiftrightunsigned(key_hash(seed, *key_cols), 1)
+    cuts = _cut_draws(df.select(*g, draw.alias("_draw")), g, ranks)
+    drawn = df.withColumn("_draw", draw)
+    after = lambda cut, tied: (F.col("_draw") >= cut) if not tied else (F.col("_draw") > cut) | ((F.col("_draw") == cut) & (F.col("_copy") > tied))
+    part = F.lit(0)
+    for group, places in cuts.items():
+        inside = sum((after(F.lit(cut), tied).cast("int") for cut, tied in places if cut < 1 << DRAW_BITS), F.lit(0))
+        part = F.when(_in_group(g, group), inside).otherwise(part)
+    tied = [_in_group(g, group) & (F.col("_draw") == cut) for group, places in cuts.items() for cut, t in places if t]
+    if tied:
+        across = reduce(Column.__or__, tied)
+        copy = F.row_number().over(Window.partitionBy(*g, "_draw").orderBy(*key_cols))
+        drawn = drawn.where(~across).withColumn("_copy", F.lit(0)).unionByName(drawn.where(across).withColumn("_copy", copy))
+    return drawn.withColumn(part_col, part).drop("_draw", "_copy")
+
+
 def flag_smallest(df: DataFrame, seed: int, key_cols: list[str], quota,
-                  group_cols: list[str] | None = None, flag: str = "_selected",
-                  bucket_bits: int = 12) -> DataFrame:
+                  group_cols: list[str] | None = None, flag: str = "_selected") -> DataFrame:
     """Add boolean ``flag``: true for the ``quota`` rows of each group with
     the smallest draw (ties broken by the key columns).
 
     ``quota`` is an int (same for every group), a float fraction (quota
-    ``ceil(fraction * group size)``, taken from the bucket counts so the
-    input is not counted separately), a DataFrame with the group columns
-    plus ``_quota``, or a function from ``{group tuple: size}`` to
-    ``{group tuple: quota}`` (sizes read from the small bucket-count table).
+    ``ceil(fraction * group size)``) or a function from ``{group tuple: size}``
+    to ``{group tuple: quota}``.
     """
-    g = list(group_cols or [])
-    d = _with_draw(df, seed, key_cols, bucket_bits)
-    quotas = quota if isinstance(quota, DataFrame) else None
-    counts = d.groupBy(*g, _B).agg(F.count(F.lit(1)).alias("_s_bcnt"))
-    if callable(quota) and not isinstance(quota, DataFrame):
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        sizes = {tuple(r[c] for c in g): r["_n"]
-                 for r in counts.groupBy(*g).agg(F.sum("_s_bcnt").alias("_n")).collect()}
-        wanted = quota(sizes)
-        schema = ", ".join([f"`{c}` {d.schema[c].dataType.simpleString()}" for c in g] + ["_quota long"])
-        quotas = df.sparkSession.createDataFrame([(*k, int(v)) for k, v in wanted.items()], schema)
-    w = (Window.partitionBy(*g) if g else Window.partitionBy()).orderBy(_B)
-    offsets = counts.select(
-        *g, _B, "_s_bcnt",
-        (F.sum("_s_bcnt").over(w.rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("_s_bcnt")).alias("_s_start"))
-    if isinstance(quota, float):
-        size = F.sum("_s_bcnt").over(Window.partitionBy(*g) if g else Window.partitionBy())
-        offsets = offsets.withColumn("_quota", F.ceil(F.lit(quota) * size - F.lit(1e-9)).cast("long"))
-    elif quotas is None:
-        offsets = offsets.withColumn("_quota", F.lit(int(quota)).cast("long"))
-    else:
-        offsets = offsets.join(quotas, g, "inner")
-    # Per bucket: all in, all out, or the boundary bucket (rank inside).
-    offsets = offsets.select(
-        *g, _B, "_s_start", "_quota",
-        F.when(F.col("_s_start") + F.col("_s_bcnt") <= F.col("_quota"), F.lit("in"))
-         .when(F.col("_s_start") >= F.col("_quota"), F.lit("out"))
-         .otherwise(F.lit("edge")).alias("_s_state"))
-    joined = d.join(offsets, g + [_B], "inner")
-    edge = joined.where(F.col("_s_state") == "edge")
-    rest = joined.where(F.col("_s_state") != "edge")
-    we = Window.partitionBy(*g, _B).orderBy(_H, *key_cols)
-    edge = edge.withColumn(
-        flag, (F.col("_s_start") + F.row_number().over(we) - 1) < F.col("_quota"))
-    rest = rest.withColumn(flag, F.col("_s_state") == "in")
-    drop = [_H, _B, "_s_start", "_quota", "_s_state"]
-    return edge.unionByName(rest).drop(*drop)
-
-
-def rank_by_draw(df: DataFrame, seed: int, key_cols: list[str],
-                 group_cols: list[str] | None = None, rank_col: str = "_rank",
-                 bucket_bits: int = 12) -> DataFrame:
-    """0-based rank of every row's draw within its group, computed as bucket
-    offset plus rank inside the bucket (no single-task global window)."""
-    g = list(group_cols or [])
-    d = _with_draw(df, seed, key_cols, bucket_bits)
-    counts = d.groupBy(*g, _B).agg(F.count(F.lit(1)).alias("_s_bcnt"))
-    w = (Window.partitionBy(*g) if g else Window.partitionBy()).orderBy(_B)
-    offsets = counts.select(
-        *g, _B,
-        (F.sum("_s_bcnt").over(w.rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("_s_bcnt")).alias("_s_start"))
-    joined = d.join(offsets, g + [_B], "inner")
-    wb = Window.partitionBy(*g, _B).orderBy(_H, *key_cols)
-    return joined.withColumn(rank_col, F.col("_s_start") + F.row_number().over(wb) - 1) \
-                 .drop(_H, _B, "_s_start")
+    def ranks(sizes: dict) -> dict:
+        if callable(quota):
+            quotas = quota(sizes)
+            return {group: [quotas.get(group, 0)] for group in sizes}
+        return {group: [math.ceil(quota * n - 1e-9) if isinstance(quota, float) else quota] for group, n in sizes.items()}
+
+    return part_by_draw(df, seed, key_cols, ranks, group_cols, "_part").withColumn(flag, F.col("_part") == 0).drop("_part")
 
 
 def exact_split(df: DataFrame, test_fraction: float, seed: int, key_cols: list[str],
@@ -137,7 +155,7 @@ def largest_remainder_quotas(class_counts: dict, total: int, preference=None) ->
     remainder = {c: (total * cnt) % n for c, cnt in class_counts.items()}
     left = total - sum(quotas.values())
     order = sorted(class_counts, key=lambda c: (-remainder[c], -class_counts[c],
-                                                preference(c) if preference else c))
+                                                preference(c) if preference else (c is None, c)))
     for c in order[:left]:
         quotas[c] += 1
     return quotas
@@ -159,10 +177,11 @@ def stratified_split(df: DataFrame, label_col: str, test_fraction: float, seed:
 
 def stratified_folds(df: DataFrame, label_col: str, k: int, seed: int, key_cols: list[str],
                      fold_col: str = "fold") -> DataFrame:
-    """Fold ``rank mod k`` within each class: per-class fold sizes differ by
-    at most one, membership is random under the seed."""
-    ranked = rank_by_draw(df, seed, key_cols, group_cols=[label_col], rank_col="_fold_rank")
-    return ranked.withColumn(fold_col, (F.col("_fold_rank") % k).cast("int")).drop("_fold_rank")
+    """``k`` folds of each class, cut at even ranks of the rows' draws:
+    per-class fold sizes differ by at most one, membership is random under
+    the seed."""
+    even = lambda sizes: {group: [n * j // k for j in range(1, k)] for group, n in sizes.items()}
+    return part_by_draw(df, seed, key_cols, even, [label_col], fold_col)
 
 
 def head_rows(df: DataFrame, n: int, order_by: list) -> DataFrame:

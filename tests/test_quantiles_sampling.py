@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.functions.hashing import key_hash
+from tablewright.operators import sampling
 from tablewright.operators.profile import box_stats_long
 from tablewright.operators.quantiles import approx_quantiles, exact_quantiles
-from tablewright.operators.sampling import (bernoulli_sample, exact_split, flag_smallest,
-                                            largest_remainder_quotas, stratified_folds, stratified_split)
+from tablewright.operators.sampling import (bernoulli_sample, exact_sample, exact_split, flag_smallest, largest_remainder_quotas,
+                                            part_by_draw, stratified_folds, stratified_split)
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -118,3 +120,25 @@ def test_bernoulli_sample_rate_and_reproducible(spark):
     n = a.count()
     assert abs(n - 2000) <= 4 * math.sqrt(200000 * 0.01 * 0.99)
     assert sorted(r.k for r in a.collect()) == sorted(r.k for r in b.collect())
+
+
+def test_parts_by_draw_match_a_sort(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "FEW_DRAWS", 3)  # narrow to the last digit
+    df = spark.range(3000).select((F.col("id") % 700).alias("k"), F.when(F.col("id") % 5 > 0, F.col("id") % 2).alias("g"))
+    ranks = lambda sizes: {group: [0, n // 3, n // 3 + 1, n - 1, n, n + 5] for group, n in sizes.items()}
+    out = part_by_draw(df, 8, ["k"], ranks, ["g"]).withColumn("draw", F.shiftrightunsigned(key_hash(8, "k"), 1)).collect()
+    assert len(out) == 3000
+    for group in (None, 0, 1):
+        parts = [r.part for r in sorted((r for r in out if r.g == group), key=lambda r: (r.draw, r.part))]
+        n = len(parts)
+        assert parts == [1] * (n // 3) + [2] + [3] * (n - 2 - n // 3) + [4]
+
+
+def test_exact_sample_needs_no_join_or_window(spark, capsys):
+    df = spark.range(100_000).withColumnRenamed("id", "k")
+    sample = exact_sample(df, 1234, 5, ["k"])
+    sample.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Window" not in plan and "Exchange" not in plan
+    assert sample.count() == 1234 == sample.distinct().count()
+    assert exact_sample(df, 0, 5, ["k"]).count() == 0 and exact_sample(df.limit(7), 9, 5, ["k"]).count() == 7
