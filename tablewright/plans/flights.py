@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tablewright.operators.joins import BROADCAST_ROW_LIMIT
 from tablewright.operators.profile import box_stats_long, describe_numeric, group_share
 from tablewright.operators.quantiles import approx_quantiles
 from tablewright.operators.sampling import bernoulli_sample, flag_smallest
@@ -153,10 +154,13 @@ def _flight_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("FlightId", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))
 
 
-def _drawn_rows(spark: SparkSession, tables_dir: str, drawn: DataFrame) -> DataFrame:
-    """The full rows of drawn copies; copies of a flight are equal, so any one serves."""
+def _drawn_rows(spark: SparkSession, tables_dir: str, drawn: DataFrame, few: bool = False) -> DataFrame:
+    """The full rows of drawn copies; copies of a flight are equal, so any one
+    serves.  With ``few`` the drawn ids are broadcast and the table stays in place."""
     flights = read_table(spark, tables_dir, "flight_delays")
     wanted = drawn.groupBy("FlightId").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    if few:
+        wanted = F.broadcast(wanted)
     rows = flights.join(wanted, "FlightId").dropDuplicates(["FlightId"])
     return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_n")))).select(*flights.columns)
 
@@ -165,7 +169,7 @@ def sample_flights_exact(spark: SparkSession, tables_dir: str, n: int = 100_000,
                          seed: int = 42) -> DataFrame:
     """Exactly min(n, N) rows, uniformly without replacement, copies included."""
     flagged = flag_smallest(_flight_copies(spark, tables_dir), seed, ["FlightId", "_copy"], n, flag="_keep")
-    return _drawn_rows(spark, tables_dir, flagged.where("_keep"))
+    return _drawn_rows(spark, tables_dir, flagged.where("_keep"), few=n <= BROADCAST_ROW_LIMIT)
 
 
 def flight_sample_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

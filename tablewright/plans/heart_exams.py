@@ -18,7 +18,8 @@ from tablewright.operators.clean import drop_missing, nan_to_null_all, one_per_k
 from tablewright.operators.metrics import accuracy, classification_report, confusion_matrix, roc_auc
 from tablewright.operators.profile import (box_stats, crosstab_percent, group_profile, histogram,
                                            to_long, value_frequencies)
-from tablewright.operators.quantiles import RANGE_VALUES, exact_quantiles, quantiles_wide
+from tablewright.operators.quantiles import (FEW_VALUES, RANGE_VALUES, as_value_counts, exact_quantiles,
+                                             exact_quantiles_from_counts, quantiles_of_few, quantiles_wide)
 from tablewright.operators.sampling import stratified_folds, stratified_split
 from tablewright.plans.reference_sql import nan_as_null_sql
 from tablewright.sources.files import scan_mixed_folder
@@ -225,24 +226,30 @@ def iqr_filter_sequential(df: DataFrame, cols: list[str], k: float = 1.5) -> Dat
     """Keep Q1 - k*IQR <= x <= Q3 + k*IQR column after column, each column's
     quartiles taken over the rows that survived the earlier columns.
 
-    The input is persisted once; each step computes one row of exact
-    quartiles (distributed) and filters with literal bounds, so the plan is
-    a chain of simple filters over the cached input."""
+    All columns' values are counted in one pass.  Each step takes the counts
+    of the rows removed so far, which are few, off its column's counts and
+    reads the exact quartiles from the rest."""
     base = df.persist(StorageLevel.MEMORY_AND_DISK)
-    # Filtering only removes values, so one distinct count per column on the
-    # input picks the quantile plan for every later step.
-    distinct = base.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
-    current = base
+    entries = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols)))
+    counts = base.select(entries.alias("_e")).select("_e.*").where("value is not null").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = {r["column_name"]: r["count"] for r in counts.groupBy("column_name").count().collect()}
+    kept = F.lit(True)
     for c in cols:
-        buckets = 1 + distinct[c] // RANGE_VALUES
-        q = quantiles_wide(exact_quantiles(current.select(F.lit(1).alias("_g"), c), ["_g"], c, [0.25, 0.75],
-                                           buckets), ["_g"], [0.25, 0.75], ["q1", "q3"]).first()
-        if q is None:
+        removed = base.where(~kept & F.col(c).isNotNull()).groupBy(F.col(c).cast("double").alias("value")).agg((-F.count(F.lit(1))).alias("n"))
+        left = counts.where(F.col("column_name") == c).select("value", "n").union(removed).groupBy(F.lit(1).alias("_g"), "value").agg(
+            F.sum("n").alias("n")).where("n > 0")
+        if distinct.get(c, 0) <= FEW_VALUES:
+            quartiles = quantiles_of_few([(r["value"], r["n"]) for r in left.collect()], [0.25, 0.75])
+        else:
+            quartiles = quantiles_wide(exact_quantiles_from_counts(as_value_counts(left, "value", "n"), ["_g"], [0.25, 0.75],
+                                                                   1 + distinct[c] // RANGE_VALUES), ["_g"], [0.25, 0.75], ["q1", "q3"]).select("q1", "q3").first()
+        if not quartiles:
             break
-        iqr = q["q3"] - q["q1"]
-        lo, hi = q["q1"] - k * iqr, q["q3"] + k * iqr
-        current = current.where((F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi)))
-    return current
+        q1, q3 = quartiles
+        kept &= F.coalesce(F.col(c).between(q1 - k * (q3 - q1), q3 + k * (q3 - q1)), F.lit(False))
+    counts.unpersist()
+    return base.where(kept)
 
 
 def heart_iqr_outlier_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

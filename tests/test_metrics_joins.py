@@ -87,6 +87,16 @@ def test_range_lookup_takes_many_ranges(spark):
     assert got.where("found = id div 2").count() == got.count() == 858
 
 
+def test_range_lookup_by_equality_matches_brute_force(spark):
+    rnd = random.Random(12)
+    ranges = [(k, lo := rnd.randint(0, 60) / 2, lo + rnd.choice([-1, 0, 0.5, 3, 25]), f"r{k}") for k in range(90)] + [(90, None, 5.0, "x")]
+    values = [(k, rnd.randint(-4, 140) / 4) for k in range(400)] + [(900, None)]
+    lookup = spark.createDataFrame(rnd.sample(ranges, len(ranges)), "ord int, lo double, hi double, name string")
+    got = with_range_lookup(spark.createDataFrame(values, "id int, v double"), "v", lookup, "lo", "hi", "ord", "name", "found", few=10)
+    first = lambda v: next((name for _, lo, hi, name in ranges if None not in (v, lo) and lo <= v <= hi), None)
+    assert {r.id: r.found for r in got.collect()} == {k: first(v) for k, v in values}
+
+
 def test_sequential_filters_match_brute_force(spark):
     rnd = np.random.default_rng(5)
     a = rnd.normal(0, 1, 400)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.hashing import key_hash
 from tablewright.operators import sampling
 from tablewright.operators.profile import box_stats_long
-from tablewright.operators.quantiles import approx_quantiles, exact_quantiles
+from tablewright.operators.quantiles import approx_quantiles, exact_quantiles, quantiles_of_few
 from tablewright.operators.sampling import (bernoulli_sample, exact_sample, exact_split, flag_smallest, largest_remainder_quotas,
                                             part_by_draw, stratified_folds, stratified_split)
 
@@ -142,3 +142,9 @@ def test_exact_sample_needs_no_join_or_window(spark, capsys):
     assert "Join" not in plan and "Window" not in plan and "Exchange" not in plan
     assert sample.count() == 1234 == sample.distinct().count()
     assert exact_sample(df, 0, 5, ["k"]).count() == 0 and exact_sample(df.limit(7), 9, 5, ["k"]).count() == 7
+
+
+def test_quantiles_of_few_values():
+    values = [random.Random(5).randint(0, 9) / 10 for _ in range(77)]
+    counts = [(v, values.count(v)) for v in set(values)]
+    assert np.allclose(quantiles_of_few(counts, PROBS), np.quantile(values, PROBS)) and quantiles_of_few([], PROBS) == []
