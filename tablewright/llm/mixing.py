@@ -86,24 +86,50 @@ def class_shares(mass: dict[tuple, float], factors: dict[tuple, float]) -> dict[
     return sums
 
 
+def attainable_shares(goals: dict[str, float], supply: dict[str, float]) -> dict[str, float]:
+    """``goals`` where classes with less ``supply`` than their goal (both as
+    shares of the mixture) give all they have, and the others fill the gap."""
+    short: dict[str, float] = {}
+    while True:
+        rest = {value: goal for value, goal in goals.items() if value not in short}
+        scale = (1 - sum(short.values())) / (sum(rest.values()) or 1)
+        more = {value: supply[value] for value, goal in rest.items() if supply[value] < goal * scale * (1 - 1e-9)}
+        if not more:
+            return short | {value: goal * scale for value, goal in rest.items()}
+        short |= more
+
+
 def widest_mixture(mass: dict[tuple, float], factors: dict[tuple, float], most: float = 1.0,
-                   tolerance: float = TOLERANCE) -> dict[tuple, float]:
+                   tolerance: float = TOLERANCE, may_run_short: int | None = None) -> dict[tuple, float]:
     """Probabilities that keep as many tokens as the fitted shares allow, and
     at most the share ``most`` of them.
 
     Cells may only run short where no class misses its fitted share by more
     than ``tolerance``, so that cells too small to matter do not set the scale.
+    Classes of the dimension ``may_run_short`` may miss theirs by more where
+    all their tokens are kept; its other classes then share the gap.
     """
     if not factors:
         return {}
     fitted = class_shares(mass, factors)
+    whole = class_shares(mass, dict.fromkeys(factors, 1.0))
+    available = sum(mass[c] for c in factors)
+    soft = {value: share for (k, value), share in fitted.items() if k == may_run_short}
+
+    def wanted(kept: float) -> dict[tuple[int, str], float]:
+        if not soft:
+            return fitted
+        supply = {value: whole[may_run_short, value] * available / kept for value in soft}
+        return fitted | {(may_run_short, value): share for value, share in attainable_shares(soft, supply).items()}
+
     # with this share the scarcest cell is just kept whole and all shares are exact
     exact = sum(mass[c] * f for c, f in factors.items()) / max(factors.values()) / sum(mass.values())
     steps = 1000
     for k in range(steps if exact < most else 0):
         chances = keep_probabilities(mass, factors, most * (exact / most) ** (k / steps))
         reached = class_shares(mass, chances)
-        if all(abs(reached[at] - share) <= tolerance for at, share in fitted.items()):
+        kept = sum(mass[c] * chance for c, chance in chances.items())
+        if all(abs(reached[at] - share) <= tolerance for at, share in wanted(kept).items()):
             return chances
     return keep_probabilities(mass, factors, min(exact, most))
 
@@ -133,10 +159,11 @@ def mixture(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topics: di
     class, ``other``; where that has no target it keeps its present share.
     A document stays with a probability in proportion to the factor of its
     classes, decided by a hash of its id, so repeated rows stay or go together.
-    No document is repeated, so the scarcest class decides how much stays: as
-    many tokens as keep every class within ``tolerance`` of its target, and at
-    most ``kept_share`` of all.  Only targets that contradict each other or
-    the classes present are missed by more; ``shares`` shows it.  Texts
+    No document is repeated, so the scarcest source or language decides how
+    much stays: as many tokens as keep each of them within ``tolerance`` of its
+    target, and at most ``kept_share`` of all.  A topic with too few documents
+    for its target stays whole instead of shrinking the rest to its size.
+    ``shares`` shows what each class reaches, and so every shortfall.  Texts
     without tokens count one.  Adds ``keep_probability``.
     """
     dim = {"_source": F.coalesce("source", F.lit("")), "_lang": F.coalesce("lang", F.lit("")), "_topic": F.coalesce(topic(F.col("text")), F.lit(OTHER))}
@@ -160,7 +187,7 @@ def mixture(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topics: di
         if OTHER not in goals[k]:
             share = sum(n for cell, n in cells.items() if cell[k] == OTHER) / total
             goals[k] = {value: goal * (1 - share) for value, goal in goals[k].items()} | {OTHER: share}
-    chances = widest_mixture(cells, fit_factors(cells, goals), kept_share, tolerance)
+    chances = widest_mixture(cells, fit_factors(cells, goals), kept_share, tolerance, may_run_short=2)
     reached = class_shares(cells, chances)
     shares = [(name, value.removeprefix("="), float(goal), reached.get((k, value), 0.0))
               for k, name in enumerate(("source", "lang", "topic")) for value, goal in goals[k].items() if goal > 0]

@@ -48,3 +48,15 @@ def test_skewed_tables_meet_the_targets(spark):
     shares = mixed.documents.agg(F.avg((F.col("source") == "hot").cast("int")), F.avg((F.col("lang") == "en").cast("int")), F.count("*")).first()
     assert shares[0] == pytest.approx(0.2, abs=0.04) and shares[1] == pytest.approx(0.6, abs=0.04)
     assert shares[2] > 1500  # the three French documents do not set the scale
+
+
+def test_a_scarce_topic_stays_whole_and_shrinks_nothing(spark):
+    text = F.when(F.col("id") % 1000 == 1, "licensed text").when(F.col("id") % 3 == 0, "a@b.org one").otherwise("one two")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") % 10 < 7, "en").otherwise("de").alias("lang"),
+                                      F.concat(F.lit("s"), F.col("id") % 50).alias("source"))
+    mixed = mixture(docs, languages={"en": 0.6, "de": 0.4}, topics={"legal": 0.05, "contact": 0.3, "other": 0.65})
+    shares = {(d, c): (target, reached) for d, c, target, reached in mixed.shares}
+    assert all(abs(target - reached) <= 0.01 for (d, _), (target, reached) in shares.items() if d != "topic")
+    assert shares["topic", "legal"][1] < 0.005  # the shortfall is reported
+    assert shares["topic", "contact"][1] / shares["topic", "other"][1] == pytest.approx(0.3 / 0.65, rel=0.05)
+    assert mixed.documents.where("text like 'licensed%'").count() == 20 and mixed.documents.count() > 14_000
