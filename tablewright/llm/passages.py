@@ -48,9 +48,10 @@ def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return words.ngrams(length), at[COVER[place % PERIOD] & (words.counts()[text[at]] >= length + PERIOD - 1)]
 
 
-def _publish(block: int, buckets: int, keys: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> pa.Table:
+def _publish(block: int, buckets: int, keys: np.ndarray, checks: np.ndarray, ids: np.ndarray, bare: bool = False) -> pa.Table:
     """Distinct keys of a block, cut into buckets by value, each with its
-    lowest id and whether more than one id holds it."""
+    lowest id and whether more than one id holds it.  ``bare`` keys travel
+    with this mark only."""
     order = np.lexsort((ids, checks, keys))
     keys, checks, ids = keys[order], checks[order], ids[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1]))[:len(keys)]
@@ -61,8 +62,8 @@ def _publish(block: int, buckets: int, keys: np.ndarray, checks: np.ndarray, ids
     cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
     full = np.flatnonzero(np.diff(cuts))
     part = lambda values: pa.array([values[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())
-    return pa.table([pa.array(full, pa.int32()), pa.array([block] * len(full), pa.int32()), part(keys), part(checks),
-                     part(ids), part(several)], names=["bucket", "block", "keys", "checks", "ids", "several"])
+    extra = [pa.nulls(len(full), pa.binary())] * 2 if bare else [part(checks), part(ids)]
+    return pa.table([pa.array(full, pa.int32()), pa.array([block] * len(full), pa.int32()), part(keys), *extra, part(several)], names=["bucket", "block", "keys", "checks", "ids", "several"])
 
 
 def _joined(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +74,8 @@ def _joined(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
 def _shared(table: pa.Table) -> pa.Table:
     """Keys of a bucket that several documents hold, back to their blocks with the lowest id."""
     keys, sizes = _joined(table["keys"], np.uint64)
-    checks, ids, several = (_joined(table[c], k)[0] for c, k in (("checks", np.uint32), ("ids", np.int64), ("several", bool)))
+    checks, ids, several = (np.zeros(len(keys), k) if table[c].null_count else _joined(table[c], k)[0]
+                            for c, k in (("checks", np.uint32), ("ids", np.int64), ("several", bool)))
     rows = np.repeat(np.arange(len(sizes)), sizes)
     order = np.lexsort((checks, keys))
     a, b = keys[order], checks[order]
@@ -119,7 +121,7 @@ def drop_shared_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "d
             keys.append(hashes[at])
             held.append(ids[row + words.text_of_word()[at]])
         keys = np.concatenate(keys)
-        return _publish(table["block"][0].as_py(), buckets, keys, np.zeros(len(keys), np.uint32), np.concatenate(held))
+        return _publish(table["block"][0].as_py(), buckets, keys, np.zeros(len(keys), np.uint32), np.concatenate(held), bare=True)
 
     def send_windows(table: pa.Table, hits: pa.Table) -> pa.Table:
         shared = np.sort(_joined(hits["keys"], np.uint64)[0])
