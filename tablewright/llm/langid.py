@@ -26,7 +26,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 15
 SAMPLE_ROWS = 4_000  # most labelled rows that a model is fitted on
 SAMPLE_CHARS = 1_500  # characters of a sampled text that are used for fitting
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # or a numeral such as ½, which isalpha tells apart
 
 
 def _ngrams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -186,7 +186,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
         for batch in batches:
             texts = batch.column(len(names))
             p = model.scores(texts)
-            lettered = np.array([bool(t is not None and LETTER.search(t)) for t in texts.to_pylist()], dtype=bool)
+            lettered = np.array([t is not None and any(c.group().isalpha() for c in LETTER.finditer(t)) for t in texts.to_pylist()], dtype=bool)
             best = p.argmax(axis=1) if len(p) else np.zeros(0, dtype=int)
             score = np.where(lettered, p[np.arange(len(p)), best], 0.0)
             yield pa.RecordBatch.from_arrays(

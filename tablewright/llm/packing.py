@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -28,9 +29,23 @@ TOKENIZER = "byte_bpe_50k.tiktoken"  # the byte-level vocabulary as ranks, which
 END_OF_TEXT = {"<|endoftext|>": 50256}
 # how this vocabulary splits a text before merging bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer runs of white space exceed what the pattern may backtrack.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
 RANK_ROWS = 1_000  # pieces of one length that are numbered together
 
 
+def token_ids(tokenizer, text: str) -> np.ndarray:
+    """Ids of a text.  A long run of white space is one piece, as by ``SPLIT``,
+    without its last character if a word follows."""
+    parts, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [tokenizer.encode_to_numpy(text[start:run.start()], allowed_special="all"),
+                  np.array(tokenizer._encode_single_piece(text[run.start():end]), dtype=np.uint32)]
+        start = end
+    return np.concatenate([*parts, tokenizer.encode_to_numpy(text[start:], allowed_special="all")])
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Token pieces of each row: ``id_col``, ``piece``, ``start``, ``length``
@@ -50,7 +65,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_
                 part = batch.slice(first, 256)
                 rows, out = [], []
                 for k, text in enumerate(part.column(1)):
-                    ids = np.append(tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
+                    ids = np.append(token_ids(tokenizer, text.as_py() or ""), 0).astype("<u4")
                     starts = [0, *range(len(ids) % most or most, len(ids), most)]
                     for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
                         rows.append(k)

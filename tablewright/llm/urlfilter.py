@@ -37,13 +37,15 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
-def rule_keys(host: Column, path: Column) -> Column:
+def rule_keys(host: Column, path: Column, most_labels: int, most_folders: int) -> Column:
     """All keys under which a rule for this URL can be listed, longest first:
-    the host and its parent domains, each with every folder of the path."""
+    the host and its parent domains, each with every folder of the path.  No
+    rule has more labels or folders than given, so a longer URL has no more keys."""
     labels, folders = F.split(host, r"\."), F.split(path, "/")
+    labels = F.slice(labels, F.greatest(F.size(labels) - most_labels, F.lit(0)) + 1, F.lit(max(most_labels, 1)))
     hosts = F.transform(labels, lambda _, k: F.array_join(F.slice(labels, k + 1, F.size(labels)), "."))
     # the last part is a file or nothing, so it ends no folder
-    paths = F.transform(F.slice(folders, F.lit(1), F.size(folders) - 1), lambda _, k: F.concat(
+    paths = F.transform(F.slice(folders, F.lit(1), F.least(F.size(folders) - 1, F.lit(most_folders))), lambda _, k: F.concat(
         F.array_join(F.slice(folders, F.lit(1), k + 1), "/"), F.lit("/")))
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
     ranked = F.array_distinct(F.transform(keys, lambda key: F.struct((-F.length(key)).alias("size"), key.alias("key"))))
@@ -110,7 +112,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     """
     host, path = url_parts(F.col("_url"))
     parsed = pages.select(F.col(id_col), F.col(url_col).alias("_url")).select(id_col, host.alias("host"), path.alias("path"))
-    keyed = parsed.withColumn("_keys", rule_keys(F.col("host"), F.col("path")))
+    deepest = rules.agg(*(F.coalesce(F.max(size), F.lit(1)) for size in (F.size(F.split("host", r"\.")), F.size(F.split("path", "/")) - 1))).first()
+    keyed = parsed.withColumn("_keys", rule_keys(F.col("host"), F.col("path"), *deepest))
     universe = written(keyed.select(F.explode("_keys").alias("key")).distinct(), "url-keys")
     keys = rules.select("verdict", F.concat("host", "path").alias("key"))
     blocked = build_cascade(keys.where("verdict = 'block'"), universe)

@@ -24,8 +24,8 @@ def test_held_out_accuracy(spark):
 
 def test_rows_without_letters_or_labels(spark, documents):
     model = fit_language_model(corpus(spark))
-    rows = predict_language(documents([(1, None), (2, ""), (3, "12 34 _"), (4, "karo"), (4, "karo"), (5, "é"), (6, "k")]), model).collect()
-    assert [r.lang_pred == UNKNOWN for r in rows] == [True, True, True, False, False, False, False]
+    rows = predict_language(documents([(1, None), (2, ""), (3, "12 34 _"), (4, "karo"), (4, "karo"), (5, "é"), (6, "k"), (7, "½ ² ① Ⅷ")]), model).collect()
+    assert [r.lang_pred == UNKNOWN for r in rows] == [True, True, True, False, False, False, False, True]
     nothing = fit_language_model(documents([(1, "karo")], lang=None))
     assert [r.lang_pred for r in predict_language(documents([(1, "karo")]), nothing).collect()] == [UNKNOWN]
     assert predict_language(documents([]), model).count() == 0

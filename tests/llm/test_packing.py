@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tablewright.llm.packing import PackingPlan, pack_documents
+from tablewright.llm.packing import PackingPlan, pack_documents, tokenized_pieces
 
 
 def filled(places):
@@ -67,3 +67,15 @@ def test_documents_are_rebuilt_from_their_pieces(documents):
         pieces.sort()
         assert all(a[0] + a[1] == b[0] for a, b in zip(pieces, pieces[1:])) and pieces[0][0] == 0 and sum(pieces[-1]) <= 2048
     assert pack_documents(documents([])).count() == 0
+
+
+def test_long_white_space_gives_the_same_ids(documents):
+    folder = os.environ["TOKENIZER_DIR"]
+    space = " " * 60_001
+    texts = ["a" + space, space + "b", "a" + space + "b c", "a\n" + space + "\n\tb", "x" + " \n" * 40_000 + "7", space + "\x1c" + space + "!"]
+    exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    pieces = tokenized_pieces(documents(enumerate(texts)), os.path.join(folder, "byte_bpe_50k.tiktoken"), most=10 ** 6).collect()
+    crc = lambda text: zlib.crc32(np.array(exact.encode(text, add_special_tokens=False).ids + [0], dtype="<u4").tobytes())
+    assert {r.doc_id: r.ids_crc32 for r in pieces} == {k: crc(text) for k, text in enumerate(texts)}
+    huge = tokenized_pieces(documents([(1, "a" + " " * 2_000_000 + "b")]), os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    assert huge.count() >= 1

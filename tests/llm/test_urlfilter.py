@@ -1,3 +1,5 @@
+import time
+
 from tablewright.llm.urlfilter import RULES, build_cascade, judge_urls
 
 SCHEMA = "verdict string, host string, path string"
@@ -30,3 +32,11 @@ def test_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.net/fr/x")], "page_id long, url string")
     assert judge_urls(pages.limit(0), spark.createDataFrame(RULES, SCHEMA)).count() == 0
     assert judge_urls(pages, spark.createDataFrame([], SCHEMA)).first().verdict == "allow"
+
+
+def test_deep_urls_cost_no_more_than_the_rules(spark):
+    deep = ["http://a.net/fr/" + "x/" * 4000, "http://" + "a." * 4000 + "example.com/en/" + "y/" * 4000]
+    pages = spark.createDataFrame(list(enumerate(deep)), "page_id long, url string")
+    start = time.perf_counter()
+    rows = judge_urls(pages, spark.createDataFrame(RULES, SCHEMA)).orderBy("page_id").collect()
+    assert [r.rule for r in rows] == ["net/fr/", "example.com/en/"] and time.perf_counter() - start < 20
