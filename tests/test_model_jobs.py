@@ -2,10 +2,11 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.plans import cars, census, heart_models
+from tablewright.plans import cars, census, heart_exams, heart_models, heart_records, passengers, wine
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -47,3 +48,50 @@ def test_segmentation_profiles_the_same_exams_twice(spark, sf001):
     sizes = {(r.subset, r.column_name): sum(x.n for x in rows if (x.subset, x.column_name) == (r.subset, r.column_name)) for r in rows}
     assert {r.subset for r in rows} == set(heart_models.CLUSTER_SETS) and len(set(sizes.values())) == 1
     assert {r.cluster for r in rows} == {0, 1, 2}
+
+
+def test_tuned_classifier_is_saved_and_scores_all_records(spark, sf001, tmp_out):
+    rows = heart_models.tuned_classifier_job(spark, sf001, f"{tmp_out}/model").collect()
+    assert {r.model for r in rows} == {"logistic_regression", "random_forest"} and all(r.test_auc > 0.5 for r in rows)
+    assert [r.cv_auc for r in rows if r.chosen] == [max(r.cv_auc for r in rows)]
+    clean = heart_records.heart_clean_spark_preset(spark, sf001)
+    scored = heart_models.batch_score(heart_models.PipelineModel.load(f"{tmp_out}/model"), clean, heart_records.SPARK_FEATURES).collect()
+    assert len(scored) == clean.count()
+    judged = [r for r in scored if r.prediction is not None]
+    assert all(r.prediction == (r.probability >= 0.5) for r in judged)
+    assert len({(r.record_id, r.probability) for r in scored}) == len({r.record_id for r in scored})
+    sick = np.mean([r.num for r in judged])
+    assert np.mean([r.num == r.prediction for r in judged]) >= max(sick, 1 - sick)
+
+
+def test_forest_depths_of_passengers(spark, sf001):
+    rows = passengers.titanic_forest(spark, sf001).collect()
+    assert sorted(r.max_depth for r in rows) == [2, 4, 6, 8, 10]
+    best = max(rows, key=lambda r: (r.cv_auc, -r.max_depth))
+    assert [r for r in rows if r.chosen] == [best] and best.test_auc > 0.5
+    assert all(r.test_auc is None for r in rows if r is not best)
+
+
+def test_clusters_are_a_local_optimum(spark, sf001):
+    rows = heart_models.kmeans_job(spark, sf001, None).toPandas()
+    numeric, categorical = heart_models.CLUSTER_SETS["exercise"]
+    parts = [(rows[c] - rows[c].mean()) / rows[c].std(ddof=0) for c in numeric]
+    parts += [(rows[c] == v).astype(float) for c in categorical for v in sorted(rows[c].unique())]
+    x, cluster = np.column_stack(parts), rows["cluster"].to_numpy()
+    means = np.array([x[cluster == k].mean(axis=0) for k in range(3)])
+    distance = ((x[:, None] - means[None]) ** 2).sum(axis=2)
+    assert (distance[np.arange(len(x)), cluster] <= distance.min(axis=1) * (1 + 1e-6) + 1e-9).all()
+    assert means[0, 0] <= means[1, 0] <= means[2, 0] and rows["exam_id"].is_unique
+    needed = heart_exams.exams(spark, sf001).select(*numeric, *categorical)
+    assert len(rows) == heart_models.drop_missing(needed).count()
+
+
+def test_wine_classifier_and_its_noise_test(spark, sf001):
+    fit = wine.wine_multiclass_fit(spark, sf001).first()
+    complete = wine.wine(spark, sf001).dropna()
+    n = complete.count()
+    assert (fit.n_test, fit.n_train) == (-(-n // 5), n - -(-n // 5))
+    assert fit.accuracy > complete.groupBy("Wine").count().agg(F.max("count")).first()[0] / n
+    noise = wine.wine_noise_robustness(spark, sf001).first()
+    assert noise.trials == 50 and noise.ci_low <= noise.mean_accuracy <= noise.ci_high
+    assert noise.ci_high - noise.ci_low == pytest.approx(2 * 1.959964 * noise.std_error) and noise.mean_accuracy < noise.clean_accuracy
