@@ -8,15 +8,22 @@ they reach the Parquet scan and shrink the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import logging
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablewright.operators.joins import BROADCAST_ROW_LIMIT
 from tablewright.operators.profile import box_stats_long, describe_numeric, group_share
 from tablewright.operators.quantiles import approx_quantiles
+from tablewright.operators.ranking import running_sums
 from tablewright.operators.sampling import bernoulli_sample, flag_smallest
 from tablewright.sources.sinks import sink_csv, sink_csv_single_file, work_dir
+from tablewright.sources.stages import StageStore
 from tablewright.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CAUSES = {
     "CarrierDelay": "carrier_delay",
     "WeatherDelay": "weather_delay",
@@ -236,3 +243,81 @@ SELECT Year, Month, Reporting_Airline, count(*) FILTER (WHERE early) AS flights_
        avg(ArrDelay) FILTER (WHERE early) AS arr_delay_first, avg(ArrDelay) AS arr_delay_final
 FROM f GROUP BY Year, Month, Reporting_Airline
 """
+
+
+LATE_MINUTES = 15
+AIRCRAFT_ORDER = ["Tail_Number", "Year", "Month", "DayofMonth", "CRSDepTime", "FlightId"]
+
+
+def flight_delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of late arrivals of one aircraft, with the delay they add up to.
+
+    Late flights of an aircraft belong together if equally many punctual
+    flights lie before them.  These are counted over sorted ranges, so an
+    aircraft with any share of the flights is spread over many tasks.
+    """
+    def minutes(c: str) -> Column:
+        return F.nanvl(c, F.lit(None).cast("double"))
+
+    flights = one_per_flight(_flights(spark, tables_dir, [*AIRCRAFT_ORDER[:-1], "Origin", "Dest", "ArrDelay", "LateAircraftDelay"])
+                             .where(F.col("Tail_Number").isNotNull()))
+    marked = flights.withColumn("punctual", F.when(minutes("ArrDelay") >= LATE_MINUTES, 0).otherwise(1))
+    late = running_sums(marked, AIRCRAFT_ORDER, ["punctual"]).where("punctual = 0")
+    place = F.struct(*AIRCRAFT_ORDER[1:])
+    chains = late.groupBy("Tail_Number", "punctual_before").agg(
+        F.min(F.struct(place.alias("at"), "Origin")).alias("first"), F.max(F.struct(place.alias("at"), "Dest")).alias("last"),
+        F.count(F.lit(1)).alias("flights"), F.sum("ArrDelay").alias("arr_delay"),
+        F.sum(F.coalesce(minutes("LateAircraftDelay"), F.lit(0.0))).alias("late_aircraft_delay"))
+    return chains.select(F.col("first.at.FlightId").alias("first_flight_id"), F.col("last.at.FlightId").alias("last_flight_id"),
+                         "Tail_Number", "flights", "first.Origin", "last.Dest", "arr_delay", "late_aircraft_delay")
+
+
+DELAY_CHAINS_SQL = """
+WITH f AS (SELECT DISTINCT ON (FlightId) *, coalesce(ArrDelay >= 15 AND ArrDelay::VARCHAR <> 'nan', false) AS late
+           FROM flight_delays WHERE Tail_Number IS NOT NULL),
+n AS (SELECT *, row_number() OVER a - row_number() OVER (PARTITION BY Tail_Number, late ORDER BY Year, Month, DayofMonth, CRSDepTime, FlightId) AS run,
+             row_number() OVER a AS place
+      FROM f WINDOW a AS (PARTITION BY Tail_Number ORDER BY Year, Month, DayofMonth, CRSDepTime, FlightId))
+SELECT arg_min(FlightId, place) AS first_flight_id, arg_max(FlightId, place) AS last_flight_id, Tail_Number, count(*) AS flights,
+       arg_min(Origin, place) AS Origin, arg_max(Dest, place) AS Dest, sum(ArrDelay) AS arr_delay,
+       sum(CASE WHEN LateAircraftDelay::VARCHAR <> 'nan' THEN LateAircraftDelay ELSE 0 END) AS late_aircraft_delay
+FROM n WHERE late GROUP BY Tail_Number, run
+"""
+
+
+def add_new_flights(store: StageStore, load: DataFrame, month: datetime) -> None:
+    """Replace the stored ``flights`` by themselves plus the flights of
+    ``load`` that they lack, and note the load in the stored ``loads``.
+
+    A load that fails leaves the stored table as it was; one that runs again
+    adds nothing.
+    """
+    names = store.names()
+    held = store.read("flights") if "flights" in names else load.limit(0)
+    before = held.count()
+    new = one_per_flight(load.join(held.select("FlightId"), "FlightId", "left_anti").select(*load.columns))
+    store.write("flights", held.unionByName(new))
+    size, received = store.read("flights").count(), load.count()
+    log.info("flights loaded in %s: %d received, %d added, %d held", f"{month:%Y-%m}", received, size - before, size)
+    entry = store.spark.createDataFrame([(month, received, size - before, size)],
+                                        "month timestamp_ntz, received long, added long, held long")
+    store.write("loads", store.read("loads").unionByName(entry) if "loads" in names else entry)
+
+
+def upkeep_flights(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:
+    """Bring ``flights`` into the table stored below ``out_dir``, one calendar
+    month of ``LoadedAt`` after the other; returns the table as stored."""
+    store = StageStore(spark, out_dir)
+    month = F.date_trunc("month", "LoadedAt").cast("timestamp_ntz")
+    months = sorted(r[0] for r in flights.select(month).distinct().collect())
+    for start in months:
+        end = F.lit(start) + F.expr("interval 1 month")
+        add_new_flights(store, flights.where((F.col("LoadedAt") >= F.lit(start)) & (F.col("LoadedAt") < end)), start)
+    return store.read("flights") if months else flights
+
+
+def flight_table_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upkeep_flights(spark, read_table(spark, tables_dir, "flight_delays"), work_dir(spark, "flight_table_upkeep"))
+
+
+TABLE_UPKEEP_SQL = "SELECT DISTINCT ON (FlightId) * FROM flight_delays"

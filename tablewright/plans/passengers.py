@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Imputer, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablewright.operators import features as fe
 from tablewright.operators import models as ml
+from tablewright.operators.importance import permutation_importance
 from tablewright.operators.metrics import roc_auc_value
 from tablewright.operators.sampling import weighted_split_label
 from tablewright.operators.clean import select_by_type
 from tablewright.operators.profile import distinct_counts
+from tablewright.operators.transformers import FrequencyEncoder, PairFeatures
 from tablewright.plans.reference_sql import is_nan_sql
+from tablewright.sources.sinks import work_dir
 from tablewright.sources.tables import read_table
 
 KEY = "PassengerId"
@@ -99,40 +103,57 @@ TITANIC_MODE_IMPUTE_SQL = "SELECT PassengerId, " + ", ".join(
 
 # ---- random forest ---------------------------------------------------------------
 
-def titanic_forest(spark: SparkSession, tables_dir: str, seed: int = 7576, folds: int = 3,
-                   depths: tuple = (2, 4, 6, 8, 10), parallelism: int = 5) -> DataFrame:
-    """80/20 split; string codes (mode-imputed), mean-imputed numbers and
-    their pairwise products, all fitted on training rows; forest depth tuned
-    by 3-fold ROC AUC, refitted and scored exactly on test rows."""
+FOREST_DEPTHS = (2, 4, 6, 8, 10)
+
+
+def preparation(strings: list[str], numbers: list[str]) -> tuple[list, list[str]]:
+    """Stages that take raw passenger columns to features, and the features:
+    codes by frequency, numbers with their mean where missing, and the
+    products of all pairs of these numbers."""
+    codes, imputed = [f"Imputed{c}Index" for c in strings], [f"Imputed{c}" for c in numbers]
+    as_double = [f"_{c}Number" for c in numbers]  # the imputer would round the mean of a whole-number column
+    casts = ", ".join(f"CAST(`{c}` AS DOUBLE) AS `{name}`" for c, name in zip(numbers, as_double))
+    pairs = PairFeatures(inputCols=imputed, operation="product")
+    stages = [FrequencyEncoder(inputCols=strings, outputCols=codes, imputeMissing=True), SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__"),
+              Imputer(inputCols=as_double, outputCols=imputed), pairs]
+    return stages, [*codes, *imputed, *pairs.getOutputCols()]
+
+
+def tuned_forest(spark: SparkSession, tables_dir: str, seed: int, folds: int, depths: tuple,
+                 parallelism: int) -> tuple[PipelineModel, list[float], DataFrame]:
+    """A survival forest of the depth with the best ROC AUC over ``folds``,
+    ties to the smaller: the model of raw columns, fitted on 80 % of the
+    passengers, the score of each depth, and the other passengers."""
     p = passengers(spark, tables_dir)
-    p = p.withColumn("split", weighted_split_label({"test": 0.2, "train": 0.8}, seed, [KEY]))
-    train = p.where(F.col("split") == "train")
-    strings, numbers = string_features(p), numeric_features(p)
-    codes, ks = fe.fit_frequency_index(train, strings)
-    modes = {c: fe.mode_of_frequency_codes(ks[c]) for c in strings}
-    means = fe.fit_means(train, numbers)
-
-    def build(df: DataFrame) -> DataFrame:
-        coded_df = fe.apply_frequency_index(df, codes, ks, {c: f"_{c}Code" for c in strings})
-        idx = {f"Imputed{c}Index": F.when(F.col(f"_{c}Code") == ks[c], F.lit(modes[c]))
-               .otherwise(F.col(f"_{c}Code")).cast("double") for c in strings}
-        imp = fe.impute_mean_exprs(coded_df, means)
-        out = coded_df.select(KEY, F.col(LABEL).cast("double").alias("label"), "split",
-                              *[e.alias(n) for n, e in idx.items()], *[e.alias(n) for n, e in imp.items()])
-        return fe.pairwise_wide(out, list(imp), "product")
-
-    data = build(p)
-    imputed = [f"Imputed{c}" for c in numbers]
-    feats = [f"Imputed{c}Index" for c in strings] + imputed + [f"{a}_x_{b}" for a, b in fe.pair_names(imputed)]
-    train_rows = ml.with_folds(data.where(F.col("split") == "train"), folds, seed, [KEY], None) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    grid = [{"maxDepth": d} for d in depths]
-    tr = ml.tune(train_rows, feats, ml.forest(seed=seed), grid, "fold", "auc", parallelism, seed, folds)
-    best_i = max(range(len(depths)), key=lambda i: (tr.all_scores[i], -depths[i]))
-    scored = tr.model.transform(data.where(F.col("split") == "test"))
-    test_auc = roc_auc_value(scored.select("label", ml.positive_probability(scored).alias("score")),
-                             "label", "score")
+    stages, features = preparation(string_features(p), numeric_features(p))
+    p = p.withColumn("label", F.col(LABEL).cast("double")).withColumn("_split", weighted_split_label({"test": 0.2, "train": 0.8}, seed, [KEY]))
+    train, test = (p.where(F.col("_split") == part).drop("_split") for part in ("train", "test"))
+    prepared = Pipeline(stages=stages).fit(train)
+    rows = ml.with_folds(prepared.transform(train), folds, seed, [KEY], None)
+    tuned = ml.tune(rows, features, ml.forest(seed=seed), [{"maxDepth": d} for d in sorted(depths)], "fold", "auc", parallelism, seed, folds)
+    return PipelineModel([*prepared.stages, *tuned.model.stages]), tuned.all_scores, test
+
+
+def titanic_forest(spark: SparkSession, tables_dir: str, seed: int = 7576, folds: int = 3,
+                   depths: tuple = FOREST_DEPTHS, parallelism: int = 5) -> DataFrame:
+    """Forest depths by ROC AUC over the folds; the chosen one is also scored
+    exactly on the test rows."""
+    model, scores, test = tuned_forest(spark, tables_dir, seed, folds, depths, parallelism)
+    scored = model.transform(test)
+    test_auc = roc_auc_value(scored.select("label", ml.positive_probability(scored).alias("score")), "label", "score")
+    best = scores.index(max(scores))
     return spark.createDataFrame(
-        [(int(d), float(s), i == best_i, float(test_auc) if i == best_i and test_auc is not None else None)
-         for i, (d, s) in enumerate(zip(depths, tr.all_scores))],
+        [(int(d), float(s), i == best, float(test_auc) if i == best and test_auc is not None else None)
+         for i, (d, s) in enumerate(zip(sorted(depths), scores))],
         "max_depth int, cv_auc double, chosen boolean, test_auc double")
+
+
+def titanic_feature_importance(spark: SparkSession, tables_dir: str, seed: int = 7576) -> DataFrame:
+    """What the survival forecast owes to each raw column: the loss of ROC AUC
+    on test rows when the column's values are shuffled among them.  The model
+    is saved with all its preparation and loaded again before scoring."""
+    model, _, test = tuned_forest(spark, tables_dir, seed, 3, FOREST_DEPTHS, 5)
+    folder = work_dir(spark, "titanic_feature_importance")
+    model.save(f"{folder}/model")
+    columns = [c for c in passengers(spark, tables_dir).columns if c not in EXCLUDED]
+    return permutation_importance(PipelineModel.load(f"{folder}/model"), test, columns, KEY, "label", seed)

@@ -20,6 +20,8 @@ CASES = [
     (census.census_enrichment, census.CENSUS_ENRICHMENT_SQL),
     (census.census_value_frequencies, census.CENSUS_VALUE_FREQUENCIES_SQL),
     (flights.flight_monthly_restatement, flights.MONTHLY_RESTATEMENT_SQL),
+    (flights.flight_delay_chains, flights.DELAY_CHAINS_SQL),
+    (flights.flight_table_upkeep, flights.TABLE_UPKEEP_SQL),
     (heart_exams.heart_exact_quantiles, heart_exams.HEART_EXACT_QUANTILES_SQL),
     (heart_exams.heart_value_frequencies, heart_exams.HEART_VALUE_FREQUENCIES_SQL),
     (heart_exams.heart_crosstab_percent, heart_exams.HEART_CROSSTAB_PERCENT_SQL),
