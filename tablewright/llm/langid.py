@@ -1,7 +1,7 @@
-"""Language identification by sparse logistic regression on character n-grams.
+"""Language identification by sparse logistic regression on short n-grams.
 
-Features are hashed character 1-, 2- and 3-grams of the whole text, weighted
-by relative frequency times inverse document frequency.  The multinomial
+Features are hashed runs of 2, 3 and 4 bytes (one to four characters) of the
+whole text, weighted by relative frequency times inverse document frequency.  The multinomial
 model is trained by follow-the-regularised-leader with an elastic net, which
 leaves most weights exactly zero, on a bounded sample of labelled rows; a
 part of that sample is held back to calibrate the softmax by a temperature.
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablewright.functions.hashing import key_hash
 from tablewright.llm.wordhash import slices
@@ -25,7 +25,7 @@ from tablewright.sources.tables import read_table
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 SAMPLE_ROWS = 4_000  # most labelled rows that a model is fitted on
-SAMPLE_CHARS = 1_500  # characters of a sampled text that are used for fitting
+PIECE_BYTES = 1 << 20  # long texts are counted in pieces of this size
 LETTER = re.compile(r"[^\W\d_]")  # or a numeral such as ½, which isalpha tells apart
 
 
@@ -76,26 +76,34 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return out / out.sum(axis=1, keepdims=True) if len(out) else out
 
 
-def _features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Distinct buckets of each text and their relative frequencies."""
-    out = []
-    for text in texts:
-        data = np.frombuffer(text.encode(), dtype=np.uint8)
-        bounds = np.array([0, len(data)])
-        found = np.concatenate([b[ok] for b, ok in _ngrams(data, bounds)]) if len(data) else np.zeros(0, np.uint32)
-        buckets, counts = np.unique(found, return_counts=True)
-        out.append((buckets.astype(np.int64), counts / max(1, len(data))))
-    return out
+def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of a text and their relative frequencies."""
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for start in range(0, len(data), PIECE_BYTES):
+        piece = data[start:start + PIECE_BYTES + 3]  # n-grams that start in the piece may end behind it
+        for buckets, inside in _ngrams(piece, np.array([0, len(piece)])):
+            counts += np.bincount(buckets[:PIECE_BYTES][inside[:PIECE_BYTES]], minlength=BUCKETS)
+    found = np.flatnonzero(counts)
+    return found, counts[found] / max(1, len(data))
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 2, alpha: float = 1.0, beta: float = 1.0,
+def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [_features(text.as_py()) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("lang"), batch.column("draw"), pa.array([b for b, _ in found], pa.list_(pa.int32())),
+             pa.array([tf for _, tf in found], pa.list_(pa.float64()))], names=["lang", "draw", "buckets", "tf"])
+
+
+def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 2, alpha: float = 1.0, beta: float = 1.0,
           l1: float = 0.1, l2: float = 1e-4, seed: int = 17) -> LanguageModel:
-    """Fit on labelled texts; every tenth row only calibrates the temperature."""
+    """Fit on the features of labelled texts; every tenth row only calibrates the temperature."""
     languages = tuple(sorted(set(labels)))
     if not languages:
         return LanguageModel((UNKNOWN,), np.zeros((1, BUCKETS + 1), np.float32), np.zeros(1), 1.0)
-    rows = _features(texts)
-    target = np.array([languages.index(x) for x in labels])
+    numbers = {language: k for k, language in enumerate(languages)}
+    target = np.array([numbers[x] for x in labels])
     seen = np.zeros(BUCKETS)
     for buckets, _ in rows:
         seen[buckets] += 1
@@ -138,33 +146,26 @@ def train(texts: list[str], labels: list[str], epochs: int = 2, alpha: float = 1
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        most_rows: int = SAMPLE_ROWS, seed: int = 17) -> LanguageModel:
-    """Train on at most ``most_rows`` labelled rows, drawn by a hash of the id
-    and balanced over languages; rows without text or language are left out.
+    """Train on at most ``most_rows`` labelled rows, drawn by a hash of id and
+    text and balanced over all languages, of which each has at least one row.
 
-    Only the first ``SAMPLE_CHARS`` characters of these rows are used.  A
-    table without labelled rows gives a model that only knows ``und``.
+    Rows without text or language are left out, and copies count once.  Whole
+    texts are used; Spark turns them into features, so only these reach the
+    driver.  A table without labelled rows gives a model that only knows ``und``.
     """
-    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        key_hash(seed, id_col).alias("draw"), F.col(lang_col).alias("lang"),
-        F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
-    counts = labelled.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().orderBy(F.desc("count")).limit(
-        most_rows // 20).collect()
-    each = most_rows // max(1, len(counts))
-    # a hash below the share keeps about 1.2 times the wanted rows; the rest is cut exactly
-    share = {row[0]: min(1.0, 1.2 * each / row[1] + 20 / row[1]) for row in counts}
-    cut = F.lit(None).cast("double")
-    for lang, part in share.items():
-        cut = F.when(F.col("lang") == lang, F.lit(part)).otherwise(cut)
-    drawn = usable.where((F.shiftrightunsigned("draw", 11).cast("double") / float(1 << 53)) < cut)
-    rows = sorted(drawn.limit(2 * most_rows).collect(), key=lambda r: (r["lang"], r["draw"], r["text"]))
-    taken: dict[str, int] = {}
-    kept = []
-    for row in rows:
-        taken[row["lang"]] = taken.get(row["lang"], 0) + 1
-        if taken[row["lang"]] <= each:
-            kept.append(row)
-    kept.sort(key=lambda r: (r["draw"], r["text"]))
-    return train([r["text"] for r in kept], [r["lang"] for r in kept])
+    labels = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    counts = labels.groupBy(F.col(lang_col).alias("lang")).count()
+    each = max(1, most_rows // max(1, counts.count()))
+    draw = F.coalesce(F.shiftrightunsigned(key_hash(seed, id_col, text_col), 11), F.lit(0))
+    # a hash below the share keeps about 1.2 times the wanted rows and 20; the rest is cut exactly
+    share = (1.2 * each + 20) / F.col("count") * float(1 << 53)
+    usable = labels.select(F.col(lang_col).alias("lang"), draw.alias("draw"), F.col(text_col).alias("text"))
+    drawn = usable.join(counts, "lang").where(F.col("draw") < share).dropDuplicates(["lang", "draw"])
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(F.col("rank") <= each)
+    rows = ranked.select("lang", "draw", "text").mapInArrow(
+        _feature_batches, "lang string, draw long, buckets array<int>, tf array<double>").collect()
+    rows.sort(key=lambda r: (r["draw"], r["lang"]))
+    return train([(np.array(r["buckets"], np.int64), np.array(r["tf"])) for r in rows], [r["lang"] for r in rows])
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",

@@ -1,6 +1,8 @@
 import random
 
-from tablewright.llm.langid import UNKNOWN, fit_language_model, keep_known_languages, predict_language
+import numpy as np
+
+from tablewright.llm.langid import BUCKETS, PIECE_BYTES, UNKNOWN, _features, _ngrams, fit_language_model, keep_known_languages, predict_language
 
 # Made-up languages: words drawn from different syllables.
 SYLLABLES = {"aa": ["ka", "ro", "mi", "tu"], "bb": ["sch", "ein", "ung", "ver"], "cc": ["éa", "oi", "que", "ré"]}
@@ -37,3 +39,20 @@ def test_filter_keeps_columns_and_drops_texts_without_language(spark):
     kept = keep_known_languages(docs.unionByName(odd))
     assert kept.columns == docs.columns
     assert kept.where("doc_id = -1").count() == 0 and kept.count() >= 0.97 * docs.count()
+
+
+def test_whole_texts_and_all_languages_are_learned(spark):
+    # every text starts alike; only its end tells the language
+    rows = [(k, "12345 " * 500 + SYLLABLES[lang][k % 4] * 80, lang) for k in range(240) for lang in [list(SYLLABLES)[k % 3]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = predict_language(docs, fit_language_model(docs), keep=("lang",)).collect()
+    assert all(r.lang == r.lang_pred for r in judged)
+    many = spark.range(300).selectExpr("id doc_id", "concat('text', id) text", "concat('l', id) lang")
+    assert len(fit_language_model(many, most_rows=100).languages) == 300
+
+
+def test_long_texts_are_counted_in_pieces():
+    data = np.random.default_rng(1).integers(97, 123, PIECE_BYTES + 12345).astype(np.uint8)
+    expected = sum(np.bincount(b[ok], minlength=BUCKETS) for b, ok in _ngrams(data, np.array([0, len(data)])))
+    buckets, tf = _features(data.tobytes().decode())
+    assert (buckets == np.flatnonzero(expected)).all() and np.allclose(tf * len(data), expected[buckets])
