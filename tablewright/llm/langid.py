@@ -92,8 +92,8 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         found = [_features(text.as_py()) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("lang"), batch.column("draw"), pa.array([b for b, _ in found], pa.list_(pa.int32())),
-             pa.array([tf for _, tf in found], pa.list_(pa.float64()))], names=["lang", "draw", "buckets", "tf"])
+            [batch.column("lang"), batch.column("draw"), pa.array([b.astype(np.uint16).tobytes() for b, _ in found], pa.binary()),
+             pa.array([tf.astype(np.float32).tobytes() for _, tf in found], pa.binary())], names=["lang", "draw", "buckets", "tf"])
 
 
 def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 2, alpha: float = 1.0, beta: float = 1.0,
@@ -120,7 +120,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs:
     for _ in range(epochs):
         for i in order.permutation(np.flatnonzero(~held)):
             buckets, tf = rows[i]
-            at = np.append(buckets, BUCKETS)
+            at = np.append(buckets.astype(np.int64), BUCKETS)
             x = np.append(tf * idf[buckets] * scale, 1.0)
             w = weights(at)
             p = _softmax((x @ w)[None, :])[0]
@@ -160,12 +160,13 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     # a hash below the share keeps about 1.2 times the wanted rows and 20; the rest is cut exactly
     share = (1.2 * each + 20) / F.col("count") * float(1 << 53)
     usable = labels.select(F.col(lang_col).alias("lang"), draw.alias("draw"), F.col(text_col).alias("text"))
-    drawn = usable.join(counts, "lang").where(F.col("draw") < share).dropDuplicates(["lang", "draw"])
+    # one count for each language is far smaller than the model; without the hint all texts would be shuffled
+    drawn = usable.join(F.broadcast(counts), "lang").where(F.col("draw") < share).dropDuplicates(["lang", "draw"])
     ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(F.col("rank") <= each)
     rows = ranked.select("lang", "draw", "text").mapInArrow(
-        _feature_batches, "lang string, draw long, buckets array<int>, tf array<double>").collect()
+        _feature_batches, "lang string, draw long, buckets binary, tf binary").collect()
     rows.sort(key=lambda r: (r["draw"], r["lang"]))
-    return train([(np.array(r["buckets"], np.int64), np.array(r["tf"])) for r in rows], [r["lang"] for r in rows])
+    return train([(np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["tf"], np.float32)) for r in rows], [r["lang"] for r in rows])
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
