@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from tablewright.operators import models as ml
-from tablewright.operators.forests import forest_nodes, forest_scores
+from tablewright.operators.forests import forest_nodes, forest_scores, join_nodes
 from tablewright.operators.metrics import roc_auc
 from tablewright.operators.ranking import running_sums
 
@@ -56,6 +57,25 @@ def test_grid_scores_are_near_those_of_separate_fits(rows, metric):
     assert tuned.best_params["numTrees"] == 30 and tuned.model.stages[-1].getNumTrees == 30
 
 
+def test_forest_grown_in_groups_is_one_model(spark, rows, tmp_out):
+    vectors = ml.assembler(["a", "b", "c"]).transform(rows)
+    estimator = ml.forest(25, 6, "2", 5)
+    groups = ml.tree_groups(estimator)
+    apart = [group.fit(vectors) for group in groups]
+    assert [model.getNumTrees for model in apart] == [12, 13]
+    ml.fit_forest(vectors, estimator, 2).write().overwrite().save(tmp_out)
+    model = RandomForestClassificationModel.load(tmp_out)
+    assert model.getNumTrees == 25 and model.getMaxDepth() == 6
+    joined = forest_scores(vectors, join_nodes([forest_nodes(spark, m) for m in apart]), [(25, 6)]).toPandas()
+    scored = model.transform(vectors).select(ml.positive_probability(rows, "rawPrediction").alias("score"), "prediction").toPandas()
+    assert np.allclose(joined["score"], scored["score"]) and (joined["prediction"] == scored["prediction"]).all()
+
+
+def test_small_training_input_has_one_partition(rows):
+    frame = ml.training_frame(rows.repartition(40))
+    assert frame.rdd.getNumPartitions() == 1 and frame.count() == 1500
+
+
 def test_running_sums_match_numpy(spark):
     df = spark.range(5000).select((F.col("id") % 3).alias("g"), F.col("id").alias("o"), (F.col("id") % 7).alias("v"))
     df = df.withColumn("g", F.when(F.col("g") > 0, F.col("g")))  # one group is NULL
