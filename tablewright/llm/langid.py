@@ -26,6 +26,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 15
 SAMPLE_ROWS = 4_000  # most labelled rows that a model is fitted on
 PIECE_BYTES = 1 << 20  # long texts are counted in pieces of this size
+ROWS_AT_ONCE = 1000  # texts that are judged together, which bounds a task's memory
 LETTER = re.compile(r"[^\W\d_]")  # or a numeral such as ½, which isalpha tells apart
 
 
@@ -178,15 +179,17 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
     to the alphabetically first language.  Repeated rows and NULL ids are kept
     as they are.
     """
-    picked = docs.select(id_col, *keep, F.col(text_col).alias("_text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [id_col, *keep]
+    # a text that is kept anyway is not sent to the tasks a second time
+    picked = docs.select(*names, *([] if text_col in names else [F.col(text_col).alias("_text")]))
+    text_at = names.index(text_col) if text_col in names else len(names)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         languages = np.array(model.languages, dtype=object)
-        for batch in batches:
-            texts = batch.column(len(names))
+        for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
+            texts = batch.column(text_at)
             p = model.scores(texts)
             lettered = np.array([t is not None and any(c.group().isalpha() for c in LETTER.finditer(t)) for t in texts.to_pylist()], dtype=bool)
             best = p.argmax(axis=1) if len(p) else np.zeros(0, dtype=int)
@@ -217,6 +220,7 @@ def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame
     dropped.  The model learns from the table's own ``lang``."""
     model = fit_language_model(docs)
     columns = docs.columns
-    judged = predict_language(docs.withColumn("_row", F.struct(*columns)), model, keep=("_row",))
+    rest = F.struct(*[c for c in columns if c != "text"])
+    judged = predict_language(docs.select("doc_id", "text", rest.alias("_row")), model, keep=("text", "_row"))
     kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-    return kept.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"_row.`{c}`").alias(c) for c in columns])
+    return kept.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(c if c == "text" else f"_row.`{c}`").alias(c) for c in columns])
