@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tablewright.operators import models as ml
@@ -57,6 +58,28 @@ def test_grid_scores_are_near_those_of_separate_fits(rows, metric):
     assert tuned.best_params["numTrees"] == 30 and tuned.model.stages[-1].getNumTrees == 30
 
 
+def test_few_rows_need_one_fit_per_fold(spark, rows):
+    def jobs(work):
+        tracker = spark.sparkContext.statusTracker()
+        before = set(tracker.getJobIdsForGroup())
+        work()
+        return len(set(tracker.getJobIdsForGroup()) - before)
+
+    vectors, estimator = ml.assembler(["a", "b", "c"]).transform(rows), ml.forest(60, 6)
+    one = jobs(lambda: estimator.fit(vectors))
+    assert jobs(lambda: ml.forest_grid_scores(vectors, 3, estimator, [{"maxDepth": 3}, {"maxDepth": 6}], "fold", "accuracy", 2, 3)) < 10 * one
+
+
+def test_logistic_grid_scores_are_those_of_spark(rows):
+    grid, vectors = [{"regParam": 0.01}, {"regParam": 0.3, "elasticNetParam": 1.0}], ml.assembler(["a", "b", "c"]).transform(rows)
+    for metric, evaluator in (("auc", BinaryClassificationEvaluator(numBins=0)), ("accuracy", MulticlassClassificationEvaluator(metricName="accuracy"))):
+        tuned = ml.tune(rows, ["a", "b", "c"], ml.logistic(), grid, "fold", metric, 2, 3, 3)
+        for setting, score in zip(grid, tuned.all_scores, strict=True):
+            estimator = ml.logistic(setting["regParam"], setting.get("elasticNetParam", 0.0))
+            apart = [evaluator.evaluate(estimator.fit(vectors.where(F.col("fold") != k)).transform(vectors.where(F.col("fold") == k))) for k in range(3)]
+            assert score == pytest.approx(np.mean(apart), abs=1e-6)
+
+
 def test_forest_grown_in_groups_is_one_model(spark, rows, tmp_out):
     vectors = ml.assembler(["a", "b", "c"]).transform(rows)
     estimator = ml.forest(25, 6, "2", 5)
