@@ -32,6 +32,13 @@ def test_whole_forest_predicts_as_the_model_does(spark, rows):
         assert (ours[column].to_numpy() == theirs[column].to_numpy()).all()
 
 
+def test_nodes_are_read_as_columns(spark, rows, monkeypatch):
+    # row by row, the nodes of a deep forest take longer to read than to fit
+    monkeypatch.setattr(type(rows), "toPandas", None)
+    nodes = forest_nodes(spark, fitted(rows, 3, 4))
+    assert len(nodes.roots) == 3 and nodes.shares.shape == (len(nodes.left), 2)
+
+
 def test_a_cut_tree_is_the_tree_fitted_to_that_depth(spark, rows):
     # one tree on all features draws nothing that depends on the depth
     deep, vectors = forest_nodes(spark, fitted(rows, 1, 14)), ml.assembler(["a", "b", "c"]).transform(rows)
